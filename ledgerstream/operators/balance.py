@@ -44,21 +44,25 @@ def balance_table(tx: DataFrame, order: Sequence[str], key: str = "name",
 
 def with_running_balance(tx: DataFrame, order: Sequence[str], chunk: Column,
                          key: str = "name", amount: str = "amount", time: str = "time",
-                         dedupe_on: Sequence[str] | None = None) -> DataFrame:
+                         dedupe_on: Sequence[str] | None = None,
+                         seq_col: str | None = "seq") -> DataFrame:
     """Every transfer with its customer's state right after it.
 
-    Adds ``seq``, ``txn_count`` (= ``seq``), ``balance``, ``last_ms``,
-    ``max_ms``, ``balance_time`` and the helper columns ``prev_time`` and
+    Adds ``txn_count`` (the 1-based arrival position, also written to
+    ``seq_col`` when given), ``balance``, ``last_ms``, ``max_ms``,
+    ``balance_time`` and the helper columns ``prev_time`` and
     ``max_time_before`` (raw times, NULL for a customer's first transfer).
     """
     state = running_state(tx, key, order, chunk, amount, time, dedupe_on)
+    if seq_col:
+        state = state.withColumn(seq_col, F.col("position"))
     return (state
-            .withColumn("txn_count", F.col("seq"))
+            .withColumn("txn_count", F.col("position"))
             .withColumn("balance", F.col("gross").cast("bigint"))
             .withColumn("last_ms", floor_at_zero(F.col(time)))
             .withColumn("max_ms", floor_at_zero(F.col("max_time")))
             .withColumn("balance_time", iso_millis(F.col("last_ms")))
-            .drop("gross", "max_time"))
+            .drop("gross", "max_time", "position"))
 
 
 def late_rows(running: DataFrame, time: str = "time") -> DataFrame:

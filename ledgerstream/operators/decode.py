@@ -38,11 +38,16 @@ def _shape_reason(value: Column, doc: Column) -> Column:
 def parse_transfers(log: DataFrame, value_col: str = "value") -> DataFrame:
     """Add lenient transfer fields and a validity reason to log rows.
 
-    Adds ``name``, ``amount``, ``time`` (valid rows only), ``keyable`` and
-    ``reason`` (NULL for valid records). The input columns are kept.
+    Adds ``name``, ``amount``, ``time`` (meaningful for valid rows),
+    ``keyable`` and ``reason`` (NULL for valid records); the input columns
+    are kept.
+
+    The JSON text is parsed once. The derived fields come out of an
+    ``inline`` generator, which filters on them cannot be pushed beneath, so
+    a later ``where(reason IS NULL)`` does not re-parse the document.
     """
     value = F.col(value_col)
-    doc = J.parse(value)
+    doc = F.col("_doc")
     name_v = J.field(doc, "Name")
     amount_v = J.field(doc, "amount")
     time_v = J.field(doc, "time")
@@ -51,17 +56,15 @@ def parse_transfers(log: DataFrame, value_col: str = "value") -> DataFrame:
               .when(name_v.isNull(), F.lit(REASON_NO_NAME))
               .when(amount_v.isNull(), F.lit(REASON_NO_AMOUNT))
               .when(time_v.isNull(), F.lit(REASON_NO_TIME)))
-    return (log
-            .withColumn("_doc", doc)
-            .withColumn("_reason", reason)
-            .select("*",
-                    J.as_text(J.field(F.col("_doc"), "Name")).alias("name"),
-                    J.as_long(J.field(F.col("_doc"), "amount")).alias("amount"),
-                    J.as_long(J.field(F.col("_doc"), "time")).alias("time"))
-            .withColumn("keyable", F.col("_reason").isNull()
-                        | F.col("_reason").isin(REASON_NO_AMOUNT, REASON_NO_TIME))
-            .withColumnRenamed("_reason", "reason")
-            .drop("_doc"))
+    derived = F.struct(reason.alias("reason"),
+                       J.as_text(name_v).alias("name"),
+                       J.as_long(amount_v).alias("amount"),
+                       J.as_long(time_v).alias("time"))
+    out = (log.withColumn("_doc", J.parse(value))
+           .select(*[F.col(c) for c in log.columns], F.inline(F.array(derived)))
+           .withColumn("keyable", F.col("reason").isNull()
+                       | F.col("reason").isin(REASON_NO_AMOUNT, REASON_NO_TIME)))
+    return out
 
 
 def log_position(log: DataFrame) -> DataFrame:

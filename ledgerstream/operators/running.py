@@ -46,7 +46,7 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
 
     Added columns:
 
-    - ``seq``: 1-based position of the row within its key, in ``order``;
+    - ``position``: 1-based position of the row within its key, in ``order``;
     - ``gross``: sum of ``abs(amount)`` over the key's rows up to this one;
     - ``max_time``: greatest raw ``time`` up to and including this row;
     - ``max_time_before``: greatest raw ``time`` of earlier rows (NULL first);
@@ -79,7 +79,7 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     joined = rows.join(prefix, [key, CHUNK])
     return (joined
-            .withColumn("seq", F.col("_n0") + F.row_number().over(in_chunk))
+            .withColumn("position", F.col("_n0") + F.row_number().over(in_chunk))
             .withColumn("gross", F.col("_g0") + F.sum(absamt).over(upto))
             .withColumn("max_time", F.greatest(F.col("_m0"), F.max(time).over(upto)))
             .withColumn("max_time_before",

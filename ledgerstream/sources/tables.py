@@ -25,8 +25,18 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one Parquet table of a data folder.
+
+    A large table is read as it is, one task per file split. A table so small
+    that it yields fewer splits than the cluster has cores (one row group,
+    say) is spread round-robin over the cores, so the per-row decoding that
+    follows is not left to a single task; moving such a table costs little.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def read_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
