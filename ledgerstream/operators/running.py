@@ -57,7 +57,9 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     NULL.
     """
     order = list(order)
-    rows = df.withColumn(CHUNK, chunk).repartition(key, CHUNK)
+    # A non-nullable chunk keeps join-inferred null filters out of the scan.
+    rows = (df.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint")))
+            .repartition(key, CHUNK))
     if dedupe_on:
         rows = rows.dropDuplicates([key, CHUNK, *dedupe_on])
     absamt = F.abs(F.col(amount))

@@ -1,0 +1,81 @@
+"""Per-customer balance state for streams, kept forever, one output per input.
+
+Built-in streaming aggregates coalesce: they emit one row per changed key per
+micro-batch. The balance changelog needs one row per transfer, even when a
+batch holds several transfers of the same customer, so the state is kept by a
+``groupBy(name).applyInPandasWithState`` function. For each customer and
+batch it sorts the new transfers by arrival order, continues the running
+count, gross balance and maximum time from the stored state, and emits every
+transfer with the state just before and just after it. State never expires
+(no timeout): a customer can come back at any time, and late transfers are
+applied in arrival order like any other.
+
+Work per batch is vectorised with NumPy (cumulative sums and maxima).
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STATE_SCHEMA = "count BIGINT, gross BIGINT, max_time BIGINT, last_time BIGINT, has_max BOOLEAN"
+
+STATE_COLUMNS = ("position BIGINT, gross BIGINT, max_time BIGINT, max_time_before BIGINT, "
+                 "prev_time BIGINT")
+
+
+def output_schema(input_ddl: str) -> str:
+    """Output of the state function: the input columns plus the state ones."""
+    return f"{input_ddl}, {STATE_COLUMNS}"
+
+
+def balance_steps(order: Sequence[str], columns: Sequence[str]):
+    """Build the state function for ``applyInPandasWithState``.
+
+    ``columns`` are the input columns, passed through; ``order`` sorts a
+    batch's transfers of one customer into arrival order.
+    """
+    order = list(order)
+    columns = list(columns)
+
+    def step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        if state.exists:
+            count, gross, max_time, last_time, has_max = state.get
+        else:
+            count, gross, max_time, last_time, has_max = 0, 0, 0, None, False
+        times = pdf["time"].to_numpy(dtype=np.int64)
+        amounts = np.abs(pdf["amount"].to_numpy(dtype=np.int64))
+        n = len(pdf)
+        position = count + np.arange(1, n + 1, dtype=np.int64)
+        running_gross = gross + np.cumsum(amounts)
+        seed = max_time if has_max else np.iinfo(np.int64).min
+        running_max = np.maximum.accumulate(np.concatenate([[seed], times]))
+        max_before = pd.array(running_max[:-1], dtype="Int64")
+        if not has_max:
+            max_before[0] = pd.NA
+        prev = pd.array(np.concatenate([[0], times[:-1]]), dtype="Int64")
+        if last_time is None:
+            prev[0] = pd.NA
+        else:
+            prev[0] = last_time
+        out = pdf[columns].copy()
+        out["position"] = position
+        out["gross"] = running_gross
+        out["max_time"] = running_max[1:]
+        out["max_time_before"] = max_before
+        out["prev_time"] = prev
+        state.update((int(position[-1]), int(running_gross[-1]), int(running_max[-1]),
+                      int(times[-1]), True))
+        yield out
+
+    return step
