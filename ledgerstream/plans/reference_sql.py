@@ -205,3 +205,14 @@ SELECT src_partition, src_offset, name, amount, time,
   JOIN ({_BALANCE_RECORDS}) p ON p.key = d.name AND p."timestamp" <= d.ts)
 WHERE rn = 1 AND published_value IS NOT NULL
 """
+
+KEYED_TRANSFERS_SQL = f"""
+SELECT src_partition, src_offset, ts,
+       {_TEXT.format(j="json_extract(value, '$.Name')")} AS key, value
+FROM ({PARSED_TRANSFER_RECORDS_SQL})
+WHERE reason IS NULL OR reason IN ('missing field amount', 'missing field time')
+"""
+
+DISTINCT_TRANSFER_LOG_SQL = """
+SELECT DISTINCT partition, "offset", "timestamp", key, value FROM transfer_log
+"""
