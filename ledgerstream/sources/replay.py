@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstream.sources.tables import LOG_SCHEMA
 
@@ -32,13 +33,20 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def write_log_folder(spark: SparkSession, log: DataFrame, folder: str,
                      records_per_file: int = 5000,
-                     order: Sequence[str] = LOG_ORDER) -> int:
+                     order: Sequence[str] = LOG_ORDER,
+                     end_marker: bool = False) -> int:
     """Write ``log`` as an ordered log folder; returns the number of files.
 
     Files are range-partitioned on ``order`` (so the sort is spread over many
     tasks even when one key dominates), sorted within each task and cut at
     ``records_per_file`` records. Their modification times are then set to
     rise with their names, which follow the range order.
+
+    With ``end_marker`` a last file holds one control record (partition and
+    offset -1, NULL key and value, append time two days after the last
+    record). It moves event time past the end of a finite replay, so that
+    operators waiting on the watermark can finish; jobs drop it like any
+    record with a NULL key or value.
     """
     total = log.count()
     tasks = max(1, -(-total // max(records_per_file, 1)))
@@ -54,6 +62,19 @@ def write_log_folder(spark: SparkSession, log: DataFrame, folder: str,
     base = min(s.getModificationTime() for s in statuses) if statuses else 0
     for i, s in enumerate(statuses):
         fs.setTimes(s.getPath(), base + 1000 * (i + 1), -1)
+    if end_marker:
+        known = {s.getPath().getName() for s in statuses}
+        last = log.agg(F.max("timestamp").alias("t"))
+        marker = last.select(F.lit(-1).cast("int").alias("partition"),
+                             F.lit(-1).cast("bigint").alias("offset"),
+                             (F.col("t") + F.expr("INTERVAL 2 DAYS")).alias("timestamp"),
+                             F.lit(None).cast("string").alias("key"),
+                             F.lit(None).cast("string").alias("value"))
+        marker.coalesce(1).write.mode("append").parquet(folder)
+        for st in fs.listStatus(root):
+            if st.getPath().getName().endswith(".parquet") and st.getPath().getName() not in known:
+                fs.setTimes(st.getPath(), base + 1000 * (len(statuses) + 1), -1)
+        return len(statuses) + 1
     return len(statuses)
 
 

@@ -196,3 +196,21 @@ def stream_publish_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enriched_prior_records(state_rows: DataFrame) -> DataFrame:
     """State rows (with raw ``value``) as enriched JSON records keyed by name."""
     return E.enriched_records(J.prior_rows(state_rows))
+
+
+def stream_enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers joined to the balance changelog stream as of their append
+    time. The two logs are replayed at different paces (transfers in larger
+    batches than balances), each ending with an end-of-log marker."""
+    from ledgerstream.streaming.asof import asof_join_streams
+    work = new_work_dir(spark, "stream_enrich_asof_published")
+    replay.write_log_folder(spark, tables.read_transfer_log(spark, data_dir),
+                            f"{work}/transfers", BATCH_RECORDS, end_marker=True)
+    replay.write_log_folder(spark, tables.read_balance_log(spark, data_dir),
+                            f"{work}/published", BATCH_RECORDS // 5, end_marker=True)
+    tx = J.valid_rows(J.parsed_stream(replay.read_log_stream(spark, f"{work}/transfers")))
+    pub = (J.distinct_stream(replay.read_log_stream(spark, f"{work}/published"))
+           .where(F.col("key").isNotNull()))
+    joined = asof_join_streams(tx, pub)
+    _drain(J.start_files(joined, f"{work}/joined", f"{work}/checkpoints/joined"))
+    return spark.read.parquet(f"{work}/joined")

@@ -23,6 +23,8 @@ PAIRS = {
     "stream_compact_changelog": (runs.stream_compact_changelog, published.compact_changelog),
     "stream_rekey": (runs.stream_rekey, transfers.rekeyed),
     "stream_publish_transfers": (runs.stream_publish_transfers, publish_transfers),
+    "stream_enrich_asof_published": (runs.stream_enrich_asof_published,
+                                     published.enrich_asof_published),
 }
 
 
