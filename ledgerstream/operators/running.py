@@ -7,12 +7,16 @@ hot customer (a third of all rows, say) into a single task. Instead each
 key's rows are cut into *chunks*, contiguous ranges of the arrival order
 (by default one second of append time):
 
-1. the rows are hash-partitioned once on ``(key, chunk)``;
-2. each chunk is summarised (count, gross sum, max time, last time); a small
-   window over the chunk summaries, ordered by chunk, gives each chunk the
-   totals of all earlier chunks of its key;
-3. a window over ``(key, chunk)`` adds the in-chunk running values to those
-   prefix totals.
+1. each chunk is summarised (count, gross sum, max time, last time) by a
+   partial + final aggregate, so a hot key is pre-aggregated before the
+   shuffle; a small window over the chunk summaries, ordered by chunk, gives
+   each chunk the totals of all earlier chunks of its key;
+2. the rows are joined to those prefix totals on ``(key, chunk)``, which
+   hash-partitions them once, and a window over ``(key, chunk)`` adds the
+   in-chunk running values.
+
+The input is read twice (rows and summaries), so it should be cheap to
+read: a written table of decoded transfers rather than raw JSON.
 
 A hot key thus spreads over as many tasks as it has chunks, and the only
 window over a whole key runs on chunk summaries, not rows. The chunk
@@ -58,10 +62,10 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     """
     order = list(order)
     # A non-nullable chunk keeps join-inferred null filters out of the scan.
-    rows = (df.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint")))
-            .repartition(key, CHUNK))
+    rows = df.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint")))
     if dedupe_on:
-        rows = rows.dropDuplicates([key, CHUNK, *dedupe_on])
+        # Copies share (key, chunk): remove them inside the one exchange.
+        rows = rows.repartition(key, CHUNK).dropDuplicates([key, CHUNK, *dedupe_on])
     absamt = F.abs(F.col(amount))
     stats = rows.groupBy(key, CHUNK).agg(
         F.count(F.lit(1)).alias("_n"),

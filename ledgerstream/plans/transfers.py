@@ -16,6 +16,7 @@ from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.running import second_chunks
+from ledgerstream.session import new_work_dir
 from ledgerstream.sources import tables
 
 ARRIVAL = ["ts", "src_partition", "src_offset"]
@@ -29,15 +30,25 @@ def decoded(log: DataFrame, keep_value: bool = False) -> DataFrame:
     return D.valid_transfers(log, keep_value).dropDuplicates(POSITION)
 
 
+def materialized(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder of the checkpoint root and read it
+    back. Jobs that read their decoded input more than once decode the JSON a
+    single time this way, and the written table cuts the lineage, so a lost
+    executor does not send the job back to the raw log."""
+    spark = df.sparkSession
+    path = new_work_dir(spark, job)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def running(log: DataFrame, keep_value: bool = False, chunk_ms: int = 1000) -> DataFrame:
     """Valid transfers with their customer's state right after each one.
 
-    Copies are removed inside the running-state exchange, so the raw rows
-    are shuffled once.
+    The log is decoded and de-duplicated once into a typed table, which the
+    running state then reads for its rows and its chunk summaries.
     """
-    tx = D.valid_transfers(log, keep_value)
-    return B.with_running_balance(tx, ARRIVAL, second_chunks("ts", chunk_ms),
-                                  dedupe_on=POSITION)
+    tx = materialized(decoded(log, keep_value), "decoded_transfers")
+    return B.with_running_balance(tx, ARRIVAL, second_chunks("ts", chunk_ms))
 
 
 def decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
