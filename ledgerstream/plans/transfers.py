@@ -85,7 +85,7 @@ def late_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer with its customer's final balance."""
     log = tables.read_transfer_log(spark, data_dir)
-    tx = decoded(log)
+    tx = materialized(decoded(log), "decoded_transfers")
     return E.latest_join(tx, B.balance_table(tx, ARRIVAL)).select(*E.ENRICH_COLUMNS)
 
 
@@ -116,7 +116,7 @@ def enrich_inclusive_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Original transfer documents with ``lastBalance`` = the final balance."""
     log = tables.read_transfer_log(spark, data_dir)
-    tx = decoded(log, keep_value=True)
+    tx = materialized(decoded(log, keep_value=True), "decoded_transfers")
     balances = B.balance_table(tx.drop("value"), ARRIVAL)
     return E.enriched_records(E.latest_join(tx, balances))
 

@@ -219,3 +219,28 @@ def test_hot_key_spread_over_chunks(spark):
     assert len(merged) == n
     for c in ("txn_count", "balance", "max_ms"):
         assert (merged[c] == merged[f"{c}_spark"]).all(), c
+
+
+def test_general_fold_matches_vectorised_fold(spark):
+    """The 32-bit step written row by row equals the vectorised fold."""
+    from ledgerstream.operators.fold import ordered_fold
+    from ledgerstream.operators.fold32 import abs32, wrap32
+
+    def step(state, row):
+        a = int(wrap32(int(row["amount"])))
+        b = int(wrap32(int(abs32(state["balance"])) + int(abs32(a))))
+        return {"count": int(wrap32(state["count"] + 1)), "balance": b}
+
+    rows = [(0, i, BASE + dt.timedelta(seconds=i), n, a, 0)
+            for i, (n, a) in enumerate(OVERFLOW_ROWS * 3)]
+    tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
+                                     "name STRING, amount BIGINT, time BIGINT")
+    general = ordered_fold(tx, "name", ARRIVAL, lambda: {"count": 0, "balance": 0}, step,
+                           "count INT, balance INT", ["amount"], ["src_offset"])
+    vectorised = fold32(tx, ARRIVAL, passthrough=["src_offset"])
+    g = {r.src_offset: (r["count"], r.balance) for r in general.collect()}
+    v = {r.src_offset: (r.txn_count, r.balance) for r in vectorised.collect()}
+    assert g == v and len(g) == len(rows)
+    last = ordered_fold(tx, "name", ARRIVAL, lambda: {"count": 0, "balance": 0}, step,
+                        "count INT, balance INT", ["amount"], last_only=True)
+    assert {r.name: r["count"] for r in last.collect()} == {"w": 12, "n": 3, "m": 6}
