@@ -216,3 +216,60 @@ WHERE reason IS NULL OR reason IN ('missing field amount', 'missing field time')
 DISTINCT_TRANSFER_LOG_SQL = """
 SELECT DISTINCT partition, "offset", "timestamp", key, value FROM transfer_log
 """
+
+_BALANCE_OBJECTS = """
+SELECT partition, "offset", "timestamp", key, value,
+       value IS NOT NULL AND json_valid(value) AND json_type(CAST(value AS JSON)) = 'OBJECT' AS obj
+FROM (SELECT DISTINCT partition, "offset", "timestamp", key, value FROM balance_log
+      WHERE key IS NOT NULL)
+"""
+
+DECODED_BALANCES_SQL = f"""
+SELECT partition, "offset", "timestamp", key, value IS NULL AS deleted,
+       CASE WHEN obj THEN {_LENIENT_INT.format(j="json_extract(value, '$.count')")} END AS count,
+       CASE WHEN obj THEN {_LENIENT_INT.format(j="json_extract(value, '$.balance')")} END AS balance,
+       CASE WHEN obj THEN
+         CASE json_type(json_extract(value, '$.time'))
+           WHEN 'BIGINT' THEN CAST(json_extract(value, '$.time') AS BIGINT)
+           WHEN 'UBIGINT' THEN try_cast(CAST(json_extract(value, '$.time') AS VARCHAR) AS BIGINT)
+           WHEN 'VARCHAR' THEN
+             CASE WHEN regexp_matches(json_extract_string(value, '$.time'),
+                                      '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]{{1,9}})?Z$')
+                  THEN epoch_us(CAST(replace(json_extract_string(value, '$.time'), 'Z', '') AS TIMESTAMP)) // 1000
+             END
+         END
+       END AS time_ms
+FROM ({_BALANCE_OBJECTS})
+"""
+
+# The 32-bit fold on the typed feed, as a list_reduce over each name's amounts.
+_W32 = "((({x}) + 2147483648) % 4294967296 + 4294967296) % 4294967296 - 2147483648"
+_P32 = f"(CASE WHEN {{x}} >= 0 THEN {{x}} ELSE {_W32.format(x='-({x})')} END)"
+
+
+def _fold32_sql(last_only: bool) -> str:
+    step = _W32.format(x=_P32.format(x="b") + " + " + _P32.format(x="x"))
+    folded = f"""
+SELECT name, src_partition, src_offset,
+       row_number() OVER w AS n,
+       list({_W32.format(x="amount")}) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS xs
+FROM ({_TYPED})
+WINDOW w AS (PARTITION BY name ORDER BY ts, src_partition, src_offset)
+"""
+    body = f"""
+SELECT name, src_partition, src_offset, n,
+       CAST({_W32.format(x="n")} AS INTEGER) AS txn_count,
+       CAST(list_reduce(list_prepend(0::BIGINT, xs), lambda b, x: {step}) AS INTEGER) AS balance
+FROM ({folded})
+"""
+    if last_only:
+        return f"""
+SELECT name, txn_count, balance FROM (
+  SELECT *, row_number() OVER (PARTITION BY name ORDER BY n DESC) AS rk FROM ({body}))
+WHERE rk = 1
+"""
+    return f"SELECT src_partition, src_offset, name, txn_count, balance FROM ({body})"
+
+
+RUNNING_BALANCE_INT32_SQL = _fold32_sql(last_only=False)
+BALANCE_TABLE_INT32_SQL = _fold32_sql(last_only=True)
