@@ -12,16 +12,17 @@ the transfers still waiting; it stays small as the watermark advances.
 
 Ties on append time put the published record first ("at or before").
 A transfer is dropped when no published record precedes it or when the one
-that does is a deletion (NULL value). Each transfer is emitted once.
+that does is a deletion (NULL value). Each transfer is emitted once. The
+per-batch work is vectorised (sorted times and ``searchsorted``).
 """
 
 from __future__ import annotations
 
-import bisect
 import json
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -34,10 +35,9 @@ OUTPUT_SCHEMA = ("src_partition INT, src_offset BIGINT, name STRING, amount BIGI
                  "published_partition INT, published_offset BIGINT, published_value STRING")
 STATE_SCHEMA = "base STRING, published STRING, waiting STRING"
 
-_EMPTY = pd.DataFrame({c: pd.Series(dtype=t) for c, t in [
-    ("src_partition", "int32"), ("src_offset", "int64"), ("name", "object"),
-    ("amount", "int64"), ("time", "int64"), ("published_partition", "Int32"),
-    ("published_offset", "Int64"), ("published_value", "object")]})
+# Transfers wait for the watermark; a short delay keeps a hot name's waiting
+# list small (it only has to cover disorder between log partitions).
+ASOF_DELAY = "10 seconds"
 
 
 def _asof_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
@@ -45,38 +45,59 @@ def _asof_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataF
     if state.exists:
         base_s, pub_s, wait_s = state.get
         base = json.loads(base_s)
-        published = json.loads(pub_s)
-        waiting = json.loads(wait_s)
+        published = pd.DataFrame(json.loads(pub_s), columns=["t", "p", "o", "v"])
+        waiting = pd.DataFrame(json.loads(wait_s), columns=["t", "sp", "so", "amount", "time"])
     else:
-        base, published, waiting = None, [], []
+        base = None
+        published = pd.DataFrame(columns=["t", "p", "o", "v"])
+        waiting = pd.DataFrame(columns=["t", "sp", "so", "amount", "time"])
     if not state.hasTimedOut:
-        for pdf in batches:
-            for r in pdf.itertuples(index=False):
-                if r.side == 0:
-                    published.append([int(r.t), int(r.p), int(r.o), r.v if isinstance(r.v, str) else None])
-                else:
-                    waiting.append([int(r.t), int(r.sp), int(r.so), int(r.amount), int(r.time)])
+        new = [b for b in batches if not b.empty]
+        if new:
+            rows = pd.concat(new, ignore_index=True)
+            pubs = rows[rows["side"] == 0][["t", "p", "o", "v"]]
+            txs = rows[rows["side"] == 1][["t", "sp", "so", "amount", "time"]]
+            published = pd.concat([published, pubs], ignore_index=True)
+            waiting = pd.concat([waiting, txs], ignore_index=True)
     watermark = state.getCurrentWatermarkMs()
-    published.sort(key=lambda x: (x[0], x[1], x[2]))
-    times = [p[0] for p in published]
-    ready = [w for w in waiting if w[0] < watermark]
-    waiting = [w for w in waiting if w[0] >= watermark]
-    out = []
-    for t, sp, so, amount, time in ready:
-        i = bisect.bisect_right(times, t)
-        hit = published[i - 1] if i > 0 else base
-        if hit is not None and hit[3] is not None:
-            out.append((sp, so, name, amount, time, hit[1], hit[2], hit[3]))
-    settled = bisect.bisect_left(times, watermark)
+    published = published.sort_values(["t", "p", "o"], kind="stable").reset_index(drop=True)
+    times = published["t"].to_numpy(dtype=np.int64)
+    ready_mask = waiting["t"].to_numpy(dtype=np.int64) < watermark
+    ready = waiting[ready_mask]
+    waiting = waiting[~ready_mask]
+    if len(ready):
+        idx = np.searchsorted(times, ready["t"].to_numpy(dtype=np.int64), side="right") - 1
+        hit_p = np.where(idx >= 0, published["p"].to_numpy()[np.maximum(idx, 0)] if len(times) else 0,
+                         base[1] if base else 0)
+        hit_o = np.where(idx >= 0, published["o"].to_numpy()[np.maximum(idx, 0)] if len(times) else 0,
+                         base[2] if base else 0)
+        vs = published["v"].to_numpy(dtype=object)
+        hit_v = [vs[i] if i >= 0 else (base[3] if base else None) for i in idx]
+        found = np.array([(i >= 0) or (base is not None) for i in idx], dtype=bool)
+        has_value = np.array([isinstance(v, str) for v in hit_v], dtype=bool)
+        keep = found & has_value
+        if keep.any():
+            out = pd.DataFrame({
+                "src_partition": ready["sp"].to_numpy()[keep].astype("int32"),
+                "src_offset": ready["so"].to_numpy()[keep].astype("int64"),
+                "name": name,
+                "amount": ready["amount"].to_numpy()[keep].astype("int64"),
+                "time": ready["time"].to_numpy()[keep].astype("int64"),
+                "published_partition": hit_p[keep].astype("int32"),
+                "published_offset": hit_o[keep].astype("int64"),
+                "published_value": [v for v, k in zip(hit_v, keep) if k]})
+            yield out
+    settled = int(np.searchsorted(times, watermark, side="left"))
     if settled > 0:
-        base = published[settled - 1]
-    published = published[settled:]
-    state.update((json.dumps(base), json.dumps(published), json.dumps(waiting)))
-    if waiting:
-        state.setTimeoutTimestamp(min(w[0] for w in waiting))
-    if out:
-        yield pd.DataFrame(out, columns=list(_EMPTY.columns)).astype(
-            {"src_partition": "int32", "published_partition": "int32"})
+        r = published.iloc[settled - 1]
+        base = [int(r.t), int(r.p), int(r.o), r.v if isinstance(r.v, str) else None]
+    published = published.iloc[settled:]
+    state.update((json.dumps(base),
+                  json.dumps([[int(a), int(b), int(c), d if isinstance(d, str) else None]
+                              for a, b, c, d in published.itertuples(index=False)]),
+                  json.dumps([[int(x) for x in w] for w in waiting.itertuples(index=False)])))
+    if len(waiting):
+        state.setTimeoutTimestamp(int(waiting["t"].min()))
 
 
 def asof_join_streams(transfers: DataFrame, published: DataFrame) -> DataFrame:
