@@ -38,9 +38,13 @@ def looks_like_object(text: Column) -> Column:
     return text.rlike(r"^\s*\{")
 
 
-def as_text(value: Column) -> Column:
-    """Coerce a VARIANT field to text the lenient way (see module notes)."""
-    s = F.try_variant_get(value, "$", "string")
+def as_text(value: Column, text: Column | None = None) -> Column:
+    """Coerce a VARIANT field to text the lenient way (see module notes).
+
+    ``text`` may pass ``try_variant_get(value, '$', 'string')`` computed
+    once beforehand.
+    """
+    s = F.try_variant_get(value, "$", "string") if text is None else text
     nested = F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)")
     return (F.when(value.isNull(), F.lit(None).cast("string"))
             .when(F.is_variant_null(value), F.lit("null"))

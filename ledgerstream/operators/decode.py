@@ -26,6 +26,13 @@ REASON_NO_NAME = "missing field Name"
 REASON_NO_AMOUNT = "missing field amount"
 REASON_NO_TIME = "missing field time"
 
+# The producer's own form: {"Name":"...","amount":N,"time":N} with no spaces,
+# a name without escapes or control characters and integers without leading
+# zeros. Such text is valid JSON whose fields read exactly as the groups say.
+CANONICAL_TRANSFER = (r'^\{"Name":"([^"\\\x00-\x1f]*)",'
+                      r'"amount":(-?(?:0|[1-9][0-9]{0,17})),'
+                      r'"time":(-?(?:0|[1-9][0-9]{0,17}))\}$')
+
 
 def _shape_reason(value: Column, doc: Column) -> Column:
     """Reason a value is not a JSON object, or NULL when it is one."""
@@ -42,29 +49,44 @@ def parse_transfers(log: DataFrame, value_col: str = "value") -> DataFrame:
     ``keyable`` and ``reason`` (NULL for valid records); the input columns
     are kept.
 
-    The JSON text is parsed once. The derived fields come out of an
-    ``inline`` generator, which filters on them cannot be pushed beneath, so
-    a later ``where(reason IS NULL)`` does not re-parse the document.
+    Records in the producer's own form (``CANONICAL_TRANSFER``, nearly all
+    of them) are read with one anchored pattern and never parsed; the others
+    are parsed once into a VARIANT, each field looked up once, in a
+    projection. The derived fields come out of an ``inline`` generator,
+    which filters on them cannot be pushed beneath, so a later
+    ``where(reason IS NULL)`` does not re-parse the document.
     """
     value = F.col(value_col)
-    doc = F.col("_doc")
-    name_v = J.field(doc, "Name")
-    amount_v = J.field(doc, "amount")
-    time_v = J.field(doc, "time")
-    shape = _shape_reason(value, doc)
-    reason = (F.when(shape.isNotNull(), shape)
+    canonical = F.col("_canonical")
+    lookups = (log.withColumn("_canonical", F.coalesce(value.rlike(CANONICAL_TRANSFER),
+                                                       F.lit(False)))
+               .withColumn("_doc", F.when(~canonical, J.parse(value)))
+               .withColumn("_name", J.field(F.col("_doc"), "Name"))
+               .withColumn("_amount", J.field(F.col("_doc"), "amount"))
+               .withColumn("_time", J.field(F.col("_doc"), "time"))
+               .withColumn("_name_s", F.try_variant_get(F.col("_name"), "$", "string")))
+    name_v, amount_v, time_v = F.col("_name"), F.col("_amount"), F.col("_time")
+    shape = _shape_reason(value, F.col("_doc"))
+    reason = (F.when(canonical, F.lit(None).cast("string"))
+              .when(shape.isNotNull(), shape)
               .when(name_v.isNull(), F.lit(REASON_NO_NAME))
               .when(amount_v.isNull(), F.lit(REASON_NO_AMOUNT))
               .when(time_v.isNull(), F.lit(REASON_NO_TIME)))
-    derived = F.struct(reason.alias("reason"),
-                       J.as_text(name_v).alias("name"),
-                       J.as_long(amount_v).alias("amount"),
-                       J.as_long(time_v).alias("time"))
-    out = (log.withColumn("_doc", J.parse(value))
-           .select(*[F.col(c) for c in log.columns], F.inline(F.array(derived)))
-           .withColumn("keyable", F.col("reason").isNull()
-                       | F.col("reason").isin(REASON_NO_AMOUNT, REASON_NO_TIME)))
-    return out
+    # In the canonical form the name holds no quote, so the first '","amount":'
+    # and '"amount":' and the last '"time":' are the field delimiters.
+    canon_name = F.substring_index(F.substring_index(value, '","amount":', 1), '{"Name":"', -1)
+    canon_amount = F.substring_index(F.substring_index(value, ',"time":', 1), '"amount":', -1)
+    canon_time = F.substring_index(F.substring_index(value, '"time":', -1), "}", 1)
+    derived = F.struct(
+        reason.alias("reason"),
+        F.when(canonical, canon_name).otherwise(J.as_text(name_v, F.col("_name_s"))).alias("name"),
+        F.when(canonical, canon_amount.cast("bigint")).otherwise(J.as_long(amount_v))
+        .alias("amount"),
+        F.when(canonical, canon_time.cast("bigint")).otherwise(J.as_long(time_v)).alias("time"))
+    return (lookups
+            .select(*[F.col(c) for c in log.columns], F.inline(F.array(derived)))
+            .withColumn("keyable", F.col("reason").isNull()
+                        | F.col("reason").isin(REASON_NO_AMOUNT, REASON_NO_TIME)))
 
 
 def log_position(log: DataFrame) -> DataFrame:

@@ -148,6 +148,11 @@ IRREGULAR = [
     ('{"Name":null,"amount":7,"time":1000}', None, "null", 7, 1000),
     ('{"Name":{"a":1},"amount":7,"time":1000}', None, "", 7, 1000),
     ('{ "time" : 1000, "amount" : 7, "Name" : "ana" }', None, "ana", 7, 1000),
+    ('{"Name":"Zoë  Ån","amount":-0,"time":0}', None, "Zoë  Ån", 0, 0),
+    ('{"Name":"a\\"b","amount":7,"time":1000}', None, 'a"b', 7, 1000),
+    ('{"Name":"tab\\there","amount":7,"time":1000}', None, "tab\there", 7, 1000),
+    ('{"Name":"ana","amount":01,"time":1000}', D.REASON_NOT_JSON, None, None, None),
+    ('{"Name":"raw\ttab","amount":7,"time":1000}', D.REASON_NOT_JSON, None, None, None),
     ('{"name":"ana","amount":7,"time":1000}', D.REASON_NO_NAME, None, None, None),
     ('{"Name":"ana","time":1000}', D.REASON_NO_AMOUNT, None, None, None),
     ('{"Name":"ana","amount":7}', D.REASON_NO_TIME, None, None, None),
