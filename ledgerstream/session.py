@@ -14,7 +14,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
+                    "RocksDBStateStoreProvider")
+
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -70,3 +75,19 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB rather than executor memory.
+
+    Per-customer state is kept forever, so it grows with the number of
+    customers; the in-memory default provider would hold all of it on the
+    executors' heap. Only a session still on the default provider is changed,
+    and only queries started afterwards (with new checkpoints) are affected.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled",
+                       "true")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.changelog import TABLE_COLUMNS
 from ledgerstream.operators.encode import publish_records
-from ledgerstream.session import new_work_dir
+from ledgerstream.session import new_work_dir, use_disk_backed_state
 from ledgerstream.sources import replay, tables
 from ledgerstream.streaming import jobs as J
 
@@ -35,6 +35,7 @@ CHANGELOG_TABLE_SCHEMA = ("key STRING, value STRING, partition INT, offset BIGIN
 def stage(spark: SparkSession, data_dir: str, table: str, job: str,
           records: int = BATCH_RECORDS) -> str:
     """Fresh work folder holding ``table`` replayed as a log folder ``log``."""
+    use_disk_backed_state(spark)
     work = new_work_dir(spark, job)
     replay.write_log_folder(spark, tables.read_table(spark, data_dir, table),
                             f"{work}/log", records)
@@ -203,6 +204,7 @@ def stream_enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFram
     time. The two logs are replayed at different paces (transfers in larger
     batches than balances), each ending with an end-of-log marker."""
     from ledgerstream.streaming.asof import ASOF_DELAY, asof_join_streams
+    use_disk_backed_state(spark)
     work = new_work_dir(spark, "stream_enrich_asof_published")
     replay.write_log_folder(spark, tables.read_transfer_log(spark, data_dir),
                             f"{work}/transfers", BATCH_RECORDS, end_marker=True)
