@@ -273,3 +273,51 @@ WHERE rk = 1
 
 RUNNING_BALANCE_INT32_SQL = _fold32_sql(last_only=False)
 BALANCE_TABLE_INT32_SQL = _fold32_sql(last_only=True)
+
+# Decoded transfers keeping the raw document text.
+DECODED_DOCUMENTS_SQL = f"""
+WITH parsed AS ({PARSED_TRANSFER_RECORDS_SQL})
+SELECT src_partition, src_offset, ts, value,
+       {_TEXT.format(j="json_extract(value, '$.Name')")} AS name,
+       {_LENIENT_INT.format(j="json_extract(value, '$.amount')")} AS amount,
+       {_LENIENT_INT.format(j="json_extract(value, '$.time')")} AS time
+FROM parsed WHERE reason IS NULL
+"""
+
+
+def _with_last_balance(count: str, balance: str, time_text: str) -> str:
+    """The document with ``lastBalance`` appended before its closing brace
+    (for documents that have no ``lastBalance`` field yet)."""
+    return ("regexp_replace(value, '\\}\\s*$', '') || ',\"lastBalance\":{\"count\":' || "
+            f"{count} || ',\"balance\":' || {balance} || ',\"time\":\"' || {time_text} || '\"}}}}'")
+
+
+_RUNNING_DOCS = f"""
+SELECT *, {_iso("greatest(time, 0)")} AS balance_time FROM (
+  SELECT src_partition, src_offset, name, amount, time, value,
+         row_number() OVER w AS txn_count,
+         CAST(sum(abs(amount)) OVER w AS BIGINT) AS balance,
+         lag(time) OVER w AS prev_time
+  FROM ({DECODED_DOCUMENTS_SQL})
+  WINDOW w AS (PARTITION BY name ORDER BY ts, src_partition, src_offset
+               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+"""
+
+ENRICH_PRIOR_JSON_SQL = f"""
+SELECT src_partition, src_offset, name AS key,
+       {_with_last_balance("(txn_count - 1)", "(balance - abs(amount))",
+                           _iso("greatest(prev_time, 0)"))} AS value
+FROM ({_RUNNING_DOCS}) WHERE txn_count > 1
+"""
+
+ENRICH_INCLUSIVE_JSON_SQL = f"""
+SELECT src_partition, src_offset, name AS key,
+       {_with_last_balance("txn_count", "balance", "balance_time")} AS value
+FROM ({_RUNNING_DOCS})
+"""
+
+ENRICH_LATEST_JSON_SQL = f"""
+SELECT d.src_partition, d.src_offset, d.name AS key,
+       {_with_last_balance("b.txn_count", "b.balance", "b.balance_time")} AS value
+FROM ({DECODED_DOCUMENTS_SQL}) d JOIN ({BALANCE_TABLE_SQL}) b USING (name)
+"""
