@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
 from ledgerstream.operators.fold32 import fold32
+from ledgerstream.operators.running import second_chunks
 from ledgerstream.plans.typed import typed_transfers
 from ledgerstream.plans.transfers import ARRIVAL, POSITION
 from ledgerstream.sources import tables
@@ -19,7 +20,7 @@ def overflowing_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     off 32-bit arithmetic. One row per such name."""
     tx = typed_transfers(tables.read_transfer_rows(spark, data_dir)).dropDuplicates(POSITION)
     wide = B.balance_table(tx, ARRIVAL).select("name", "txn_count", "balance")
-    narrow = fold32(tx, ARRIVAL, last_only=True).select(
+    narrow = fold32(tx, ARRIVAL, second_chunks("ts"), last_only=True).select(
         "name", F.col("balance").alias("balance_int32"))
     return (wide.join(narrow, "name")
             .where(F.col("balance") != F.col("balance_int32").cast("bigint"))

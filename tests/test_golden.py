@@ -118,10 +118,10 @@ def test_fold32_overflow(spark):
     tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
                                      "name STRING, amount BIGINT, time BIGINT")
     got = {r.src_offset: r.balance for r in
-           fold32(tx, ARRIVAL, passthrough=["src_offset"]).collect()}
+           fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset"]).collect()}
     assert [got[i] for i in range(7)] == [2147483000, -2147483296, 2147483306, -2147483490,
                                          5, -2147483648, -2147483647]
-    last = {r.name: (r.txn_count, r.balance) for r in fold32(tx, ARRIVAL, last_only=True).collect()}
+    last = {r.name: (r.txn_count, r.balance) for r in fold32(tx, ARRIVAL, second_chunks("ts"), last_only=True).collect()}
     assert last == {"w": (4, -2147483490), "n": (1, 5), "m": (2, -2147483647)}
 
 
@@ -242,10 +242,81 @@ def test_general_fold_matches_vectorised_fold(spark):
                                      "name STRING, amount BIGINT, time BIGINT")
     general = ordered_fold(tx, "name", ARRIVAL, lambda: {"count": 0, "balance": 0}, step,
                            "count INT, balance INT", ["amount"], ["src_offset"])
-    vectorised = fold32(tx, ARRIVAL, passthrough=["src_offset"])
+    vectorised = fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset"])
     g = {r.src_offset: (r["count"], r.balance) for r in general.collect()}
     v = {r.src_offset: (r.txn_count, r.balance) for r in vectorised.collect()}
     assert g == v and len(g) == len(rows)
     last = ordered_fold(tx, "name", ARRIVAL, lambda: {"count": 0, "balance": 0}, step,
                         "count INT, balance INT", ["amount"], last_only=True)
     assert {r.name: r["count"] for r in last.collect()} == {"w": 12, "n": 3, "m": 6}
+
+
+def _fold32_case(seed: int) -> list[tuple]:
+    """Made-up transfers: a hot key that wraps early and then mostly moves by
+    small amounts, a key fed only amounts near 2**31 (its blocks rarely
+    converge), a key whose amounts halve from 2**30 to 1 in cycles (its
+    blocks converge part-way), a few quiet keys, the empty name and the
+    32-bit edge values."""
+    rng = np.random.default_rng(seed)
+    edges = [2**31 - 1, -2**31, 2**31, 2**32, -(2**32) - 3, 5921895698, 0, 1, -1]
+    rows = []
+    halving = [2**30] * 3
+    for _ in range(8):
+        halving += [2**k for k in range(30, -1, -1)] + rng.integers(-50, 50, 9).tolist()
+    for i, amount in enumerate(halving):
+        rows.append((0, len(rows), BASE + dt.timedelta(milliseconds=i), "halving",
+                     int(amount), 0))
+    for name, n in (("hot", 400), ("big", 120), ("", 15), ("q1", 3), ("q2", 1)):
+        for i in range(n):
+            if name == "big":
+                amount = int(rng.integers(2**30, 2**31 + 2))
+            elif name == "hot" and (i == 5 or rng.random() < 0.03):
+                amount = int(rng.choice(edges))
+            else:
+                amount = int(rng.integers(-9999, 10000))
+            rows.append((int(rng.integers(0, 3)), len(rows),
+                         BASE + dt.timedelta(milliseconds=int(rng.integers(0, 60_000))),
+                         name, amount, 0))
+    return rows
+
+
+@pytest.mark.parametrize("block_rows", [1, 7, 40, 64, 1 << 16])
+def test_fold32_blocks_equal_row_by_row(spark, block_rows):
+    """The block-parallel fold equals the sequential fold per key."""
+    rows = _fold32_case(11)
+    tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
+                                     "name STRING, amount BIGINT, time BIGINT")
+    got = {r.src_offset: (r.txn_count, r.balance) for r in
+           fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset"],
+                  block_rows=block_rows).collect()}
+    last = {r.name: (r.txn_count, r.balance) for r in
+            fold32(tx, ARRIVAL, second_chunks("ts"), last_only=True,
+                   block_rows=block_rows).collect()}
+    expected, expected_last = {}, {}
+    frame = pd.DataFrame(rows, columns=["p", "o", "ts", "name", "amount", "time"])
+    for name, g in frame.sort_values(["ts", "p", "o"]).groupby("name"):
+        balances = fold32_oracle(g["amount"].tolist())
+        for i, (o, b) in enumerate(zip(g["o"], balances)):
+            expected[o] = (i + 1, b)
+        expected_last[name] = (len(g), balances[-1])
+    assert got == expected
+    assert last == expected_last
+
+
+def test_converge_matches_every_start():
+    """Once the interval of start states shrinks to one value, every start
+    of that parity gives that value."""
+    from ledgerstream.operators.fold32 import converge
+    rng = np.random.default_rng(3)
+    for _ in range(200):
+        c = rng.integers(0, 40, int(rng.integers(1, 30))).tolist()
+        parity = int(rng.integers(0, 2))
+        i, u = converge([x + 2**31 - 40 if k == 0 else x for k, x in enumerate(c)], parity)
+        if u is None:
+            continue
+        cs = [x + 2**31 - 40 if k == 0 else x for k, x in enumerate(c)]
+        for start in list(range(parity, 200, 2)) + list(range(2**31 - parity - 200, 2**31 + 1, 2)):
+            v = start
+            for x in cs[:i]:
+                v = abs(v - x)
+            assert v == u
