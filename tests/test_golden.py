@@ -320,3 +320,16 @@ def test_converge_matches_every_start():
             for x in cs[:i]:
                 v = abs(v - x)
             assert v == u
+
+
+def test_fold32_passes_the_amount_through(spark):
+    """The amount column may also be a passthrough column."""
+    rows = [(0, i, BASE + dt.timedelta(seconds=i), "w", a, 0)
+            for i, a in enumerate([2147483000, 1000, 10, 500])]
+    tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
+                                     "name STRING, amount BIGINT, time BIGINT")
+    got = fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset", "amount"],
+                 block_rows=2)
+    assert sorted((r.src_offset, r.amount, r.balance) for r in got.collect()) == [
+        (0, 2147483000, 2147483000), (1, 1000, -2147483296),
+        (2, 10, 2147483306), (3, 500, -2147483490)]
