@@ -19,7 +19,9 @@ from ledgerstream.operators import balance as B
 from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
+from ledgerstream.operators.fold32 import abs32 as fold32_abs
 from ledgerstream.operators.fold32 import fold32, fold32_oracle, fold_balances
+from ledgerstream.operators.fold32 import wrap32 as fold32_wrap
 from ledgerstream.operators.running import second_chunks
 
 ARRIVAL = ["ts", "src_partition", "src_offset"]
@@ -333,3 +335,21 @@ def test_fold32_passes_the_amount_through(spark):
     assert sorted((r.src_offset, r.amount, r.balance) for r in got.collect()) == [
         (0, 2147483000, 2147483000), (1, 1000, -2147483296),
         (2, 10, 2147483306), (3, 500, -2147483490)]
+
+
+@pytest.mark.parametrize("start", [0, 5, -5, 2**31 - 1, -2**31, -2**31 + 1])
+def test_fold_balances_from_any_start(start):
+    """Folding from a given balance equals the row-by-row fold from it, in
+    the long stretch after a wrap where nearly every step wraps again."""
+    rng = np.random.default_rng(start & 0xFFFF)
+    amounts = np.concatenate([rng.integers(-9999, 10000, 5000),
+                              np.array([2**31 - 1, -2**31, 2**32, 5921895698]),
+                              rng.integers(-2**33, 2**33, 200)])
+    expected, b = [], start
+    for a in amounts.tolist():
+        a32 = int(fold32_wrap(a))
+        b = int(fold32_wrap(int(fold32_abs(b)) + int(fold32_abs(a32))))
+        expected.append(b)
+    if start == 0:
+        assert fold32_oracle(amounts.tolist()) == expected
+    assert fold_balances(start, amounts).tolist() == expected
