@@ -38,3 +38,21 @@ def test_row_window_is_keyed_by_name_and_chunk(spark, sf0001):
     # The only window partitioned by name alone runs over chunk summaries.
     row_windows = [w for w in windows if "_chunk" in w]
     assert row_windows
+
+
+def test_fold32_groups_python_work_by_key_and_block(spark, sf0001, monkeypatch):
+    """The 32-bit fold's Python steps are grouped by (name, block) and
+    (name, run of blocks), never by name alone."""
+    from ledgerstream.operators import fold32
+    from ledgerstream.plans import typed
+    written = {}
+    real = fold32._materialized
+
+    def capture(df, name):
+        written[name] = plan_of(df)
+        return real(df, name)
+
+    monkeypatch.setattr(fold32, "_materialized", capture)
+    final = plan_of(typed.running_balance_int32(spark, sf0001))
+    assert re.search(r"FlatMapGroupsInPandas \[name#\d+, _blk#\d+L?\]", written["fold32_blocks"])
+    assert re.search(r"hashpartitioning\(name#\d+, _seg#\d+L?,", final), final
