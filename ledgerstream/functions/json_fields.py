@@ -20,8 +20,19 @@ from pyspark.sql import functions as F
 
 
 def parse(value: Column) -> Column:
-    """Parse JSON text into a VARIANT; NULL when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """Parse JSON text into a VARIANT array of its value and a 0; NULL when it is not valid JSON.
+
+    The parser stops at the end of the first value and accepts anything after it.
+    Inside an array that goes on, trailing text breaks the array or moves the 0,
+    which ``document`` checks.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+
+
+def document(parsed: Column) -> Column:
+    """The VARIANT of a text parsed by ``parse``; NULL when more than one value was in it."""
+    item = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
+    return F.when((item(1, "int") == 0) & item(2, "variant").isNull(), item(0, "variant"))
 
 
 def field(variant: Column, name: str) -> Column:
@@ -58,11 +69,13 @@ def as_long(value: Column) -> Column:
     A missing field also gives 0; callers that must tell missing from
     present check ``value.isNull()`` first.
     """
-    as_double = F.try_variant_get(value, "$", "double")
-    return F.coalesce(
-        F.try_variant_get(value, "$", "bigint"),
-        as_double.try_cast("bigint"),
-        F.lit(0).cast("bigint"))
+    text = F.trim(F.try_variant_get(value, "$", "string"))
+    number = F.when(text.rlike(r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"),
+                    text.try_cast("decimal(38,18)").try_cast("bigint"))
+    other = F.coalesce(F.try_variant_get(value, "$", "bigint"),
+                       F.try_variant_get(value, "$", "double").try_cast("bigint"))
+    return F.coalesce(F.when(F.schema_of_variant(value) == "STRING", number).otherwise(other),
+                      F.lit(0).cast("bigint"))
 
 
 def as_epoch_millis(value: Column) -> Column:
@@ -74,11 +87,7 @@ def as_epoch_millis(value: Column) -> Column:
     kind = F.schema_of_variant(value)
     s = F.try_variant_get(value, "$", "string")
     iso = s.rlike(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$")
-    ntz = F.to_timestamp_ntz(F.regexp_replace(s, "Z$", ""),
-                             F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS][.SS][.S]"))
-    epoch = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    micros = F.timestamp_diff("MICROSECOND", epoch, ntz)
-    millis = F.floor(micros / F.lit(1000)).cast("bigint")
+    millis = F.unix_millis(s.try_cast("timestamp"))  # NULL for a date that does not exist
     return (F.when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"),
                    F.try_variant_get(value, "$", "bigint"))
             .when((kind == "STRING") & iso, millis))

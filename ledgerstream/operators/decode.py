@@ -60,7 +60,8 @@ def parse_transfers(log: DataFrame, value_col: str = "value") -> DataFrame:
     canonical = F.col("_canonical")
     lookups = (log.withColumn("_canonical", F.coalesce(value.rlike(CANONICAL_TRANSFER),
                                                        F.lit(False)))
-               .withColumn("_doc", F.when(~canonical, J.parse(value)))
+               .withColumn("_parsed", F.when(~canonical, J.parse(value)))
+               .withColumn("_doc", J.document(F.col("_parsed")))
                .withColumn("_name", J.field(F.col("_doc"), "Name"))
                .withColumn("_amount", J.field(F.col("_doc"), "amount"))
                .withColumn("_time", J.field(F.col("_doc"), "time"))
@@ -146,12 +147,11 @@ def decode_balances(log: DataFrame) -> DataFrame:
     takes an integer or ISO-8601 UTC text and is NULL otherwise.
     """
     value = F.col("value")
-    doc = J.parse(value)
-    is_object = doc.isNotNull() & J.looks_like_object(value)
     count_v = J.field(F.col("_doc"), "count")
     balance_v = J.field(F.col("_doc"), "balance")
     time_v = J.field(F.col("_doc"), "time")
-    return (log.withColumn("_doc", F.when(is_object, doc))
+    return (log.withColumn("_parsed", F.when(J.looks_like_object(value), J.parse(value)))
+            .withColumn("_doc", J.document(F.col("_parsed")))
             .select("partition", "offset", "timestamp", "key",
                     value.isNull().alias("deleted"),
                     F.when(F.col("_doc").isNotNull(), J.as_long(count_v)).alias("count"),

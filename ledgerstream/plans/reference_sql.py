@@ -321,3 +321,40 @@ SELECT d.src_partition, d.src_offset, d.name AS key,
        {_with_last_balance("b.txn_count", "b.balance", "b.balance_time")} AS value
 FROM ({DECODED_DOCUMENTS_SQL}) d JOIN ({BALANCE_TABLE_SQL}) b USING (name)
 """
+
+BALANCE_DRIFT_SQL = f"""
+WITH published AS (
+  SELECT d.key AS name, d.count AS published_count, d.balance AS published_balance, d.time_ms AS published_ms
+  FROM ({DECODED_BALANCES_SQL}) d
+  JOIN (SELECT DISTINCT partition, "offset" FROM ({CHANGELOG_TO_TABLE_SQL})) t USING (partition, "offset")),
+recomputed AS (
+  SELECT name, txn_count AS log_count, balance AS log_balance, last_ms AS log_ms FROM ({BALANCE_TABLE_SQL}))
+SELECT name, published_count, published_balance, published_ms, log_count, log_balance, log_ms,
+       coalesce(published_count, 0) - coalesce(log_count, 0) AS count_drift,
+       coalesce(published_balance, 0) - coalesce(log_balance, 0) AS balance_drift,
+       published_ms - log_ms AS time_drift_ms
+FROM published FULL JOIN recomputed USING (name)
+"""
+
+DAILY_STATEMENTS_SQL = f"""
+WITH days AS (
+  SELECT name, CAST(ts AS DATE) AS day, count(*) AS txn_count,
+         CAST(sum(CASE WHEN amount > 0 THEN amount ELSE 0 END) AS BIGINT) AS money_in,
+         CAST(sum(CASE WHEN amount < 0 THEN -amount ELSE 0 END) AS BIGINT) AS money_out
+  FROM ({DECODED_TRANSFERS_SQL}) GROUP BY ALL)
+SELECT name, day, txn_count, closing_balance - money_in - money_out AS opening_balance,
+       money_in, money_out, closing_balance
+FROM (SELECT *, CAST(sum(money_in + money_out) OVER (PARTITION BY name ORDER BY day) AS BIGINT) AS closing_balance
+      FROM days)
+"""
+
+DOUBLE_POSTINGS_SQL = f"""
+SELECT src_partition, src_offset, name, amount, first_partition, first_offset
+FROM (SELECT d.*, row_number() OVER w AS nth, first(src_partition) OVER w AS first_partition,
+             first(src_offset) OVER w AS first_offset
+      FROM ({DECODED_TRANSFERS_SQL}) d
+      JOIN (SELECT DISTINCT partition AS src_partition, "offset" AS src_offset, value FROM transfer_log)
+      USING (src_partition, src_offset)
+      WINDOW w AS (PARTITION BY value ORDER BY ts, src_partition, src_offset))
+WHERE nth > 1
+"""

@@ -27,7 +27,7 @@ RUNNING_COLUMNS = ["src_partition", "src_offset", "name", "seq", "txn_count", "b
 
 def decoded(log: DataFrame, keep_value: bool = False) -> DataFrame:
     """Valid transfers, one row per record (copies removed)."""
-    return D.valid_transfers(log, keep_value).dropDuplicates(POSITION)
+    return D.valid_transfers(log, keep_value).distinct()  # copies are equal in every column
 
 
 def materialized(df: DataFrame, job: str) -> DataFrame:

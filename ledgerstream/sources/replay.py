@@ -14,6 +14,7 @@ update happen on the driver, through the Hadoop FileSystem API.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,34 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``, in any store that Spark reads."""
+    fs, p = _hadoop_fs(spark, path)
+    return fs.exists(p)
+
+
+def file_order(name: str) -> tuple[int, int]:
+    """Task number and file number of a Parquet part file, as numbers.
+
+    Spark pads the task number to five digits only, so names do not sort by it
+    beyond 99,999 tasks.
+    """
+    task, file = re.match(r"part-(\d+)-.*?(?:c(\d+))?(?:\.\w+)*$", name).groups()
+    return int(task), int(file or 0)
+
+
+def _set_time(fs, path, millis: int) -> None:
+    """Set a file's modification time, which the stream reads files by.
+
+    Some object stores ignore the call; the log would then be replayed in any
+    order, so that is an error.
+    """
+    fs.setTimes(path, millis, -1)
+    kept = fs.getFileStatus(path).getModificationTime()
+    if abs(kept - millis) >= 1000:
+        raise RuntimeError(f"{path} keeps no modification time; use a folder on a file system that does")
+
+
 def write_log_folder(spark: SparkSession, log: DataFrame, folder: str,
                      records_per_file: int = 5000,
                      order: Sequence[str] = LOG_ORDER,
@@ -58,10 +87,10 @@ def write_log_folder(spark: SparkSession, log: DataFrame, folder: str,
     fs, root = _hadoop_fs(spark, folder)
     statuses = [s for s in fs.listStatus(root)
                 if s.getPath().getName().endswith(".parquet")]
-    statuses.sort(key=lambda s: s.getPath().getName())
+    statuses.sort(key=lambda s: file_order(s.getPath().getName()))
     base = min(s.getModificationTime() for s in statuses) if statuses else 0
     for i, s in enumerate(statuses):
-        fs.setTimes(s.getPath(), base + 1000 * (i + 1), -1)
+        _set_time(fs, s.getPath(), base + 1000 * (i + 1))
     if end_marker:
         known = {s.getPath().getName() for s in statuses}
         last = log.agg(F.max("timestamp").alias("t"))
@@ -73,7 +102,7 @@ def write_log_folder(spark: SparkSession, log: DataFrame, folder: str,
         marker.coalesce(1).write.mode("append").parquet(folder)
         for st in fs.listStatus(root):
             if st.getPath().getName().endswith(".parquet") and st.getPath().getName() not in known:
-                fs.setTimes(st.getPath(), base + 1000 * (len(statuses) + 1), -1)
+                _set_time(fs, st.getPath(), base + 1000 * (len(statuses) + 1))
         return len(statuses) + 1
     return len(statuses)
 

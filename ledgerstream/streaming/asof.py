@@ -20,7 +20,8 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -35,9 +36,21 @@ OUTPUT_SCHEMA = ("src_partition INT, src_offset BIGINT, name STRING, amount BIGI
                  "published_partition INT, published_offset BIGINT, published_value STRING")
 STATE_SCHEMA = "base STRING, published STRING, waiting STRING"
 
-# Transfers wait for the watermark; a short delay keeps a hot name's waiting
-# list small (it only has to cover disorder between log partitions).
+# Append times rise within a log partition and each partition has a watermark of
+# its own, so the delay covers no disorder between partitions.
 ASOF_DELAY = "10 seconds"
+END_OF_LOG = -1
+
+
+def watermark_by_partition(log: DataFrame, partitions: Sequence[int], delay: str = ASOF_DELAY) -> DataFrame:
+    """A log stream whose event time waits for the slowest of ``partitions``.
+
+    Spark advances to the least of several watermarks, so each partition gets its
+    own. A control record with partition ``END_OF_LOG`` counts for all of them.
+    """
+    parts = [log.where(F.col("partition").isin(p, END_OF_LOG)).withWatermark("timestamp", delay)
+             for p in partitions]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _asof_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:

@@ -11,10 +11,9 @@ from saved progress after a stop or crash:
   write a new version of a table derived from the previous one, so a
   replayed batch leaves the same result.
 
-Copies of a record landed twice are dropped with
-``dropDuplicatesWithinWatermark`` on ``(partition, offset)``: state is kept
-for ``dedupe_delay`` of append time, which must exceed the distance between
-two copies of a record in the log.
+Copies of a record landed twice are dropped by ``(partition, offset)``. The
+positions seen are kept for good, on disk in the state store, so no first copy is
+ever dropped, however far its log partition lags behind the others.
 """
 
 from __future__ import annotations
@@ -31,21 +30,19 @@ from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.streaming import state as S
 
-DEDUPE_DELAY = "1 hour"
 ARRIVAL = ["ts", "src_partition", "src_offset"]
 VALID_DDL = ("src_partition INT, src_offset BIGINT, ts TIMESTAMP, name STRING, "
              "amount BIGINT, time BIGINT")
 
 
-def distinct_stream(log_stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def distinct_stream(log_stream: DataFrame) -> DataFrame:
     """Drop copies of records (same partition and offset) from a log stream."""
-    return (log_stream.withWatermark("timestamp", delay)
-            .dropDuplicatesWithinWatermark(["partition", "offset"]))
+    return log_stream.dropDuplicates(["partition", "offset"])
 
 
-def parsed_stream(log_stream: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
+def parsed_stream(log_stream: DataFrame) -> DataFrame:
     """Distinct transfer records with decoded fields and a validity reason."""
-    return D.parse_transfers(D.log_position(distinct_stream(log_stream, delay)))
+    return D.parse_transfers(D.log_position(distinct_stream(log_stream)))
 
 
 def quarantine_rows(parsed: DataFrame) -> DataFrame:

@@ -203,17 +203,20 @@ def stream_enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFram
     """Transfers joined to the balance changelog stream as of their append
     time. The two logs are replayed at different paces (transfers in larger
     batches than balances), each ending with an end-of-log marker."""
-    from ledgerstream.streaming.asof import ASOF_DELAY, asof_join_streams
+    from ledgerstream.streaming.asof import asof_join_streams, watermark_by_partition
     use_disk_backed_state(spark)
     work = new_work_dir(spark, "stream_enrich_asof_published")
-    replay.write_log_folder(spark, tables.read_transfer_log(spark, data_dir),
-                            f"{work}/transfers", BATCH_RECORDS, end_marker=True)
-    replay.write_log_folder(spark, tables.read_balance_log(spark, data_dir),
-                            f"{work}/published", BATCH_RECORDS // 5, end_marker=True)
-    tx = J.valid_rows(J.parsed_stream(replay.read_log_stream(spark, f"{work}/transfers"),
-                                      ASOF_DELAY))
-    pub = (J.distinct_stream(replay.read_log_stream(spark, f"{work}/published"), ASOF_DELAY)
-           .where(F.col("key").isNotNull()))
+
+    def log_stream(log: DataFrame, folder: str, records: int) -> DataFrame:
+        replay.write_log_folder(spark, log, f"{work}/{folder}", records, end_marker=True)
+        partitions = sorted(r["partition"] for r in log.select("partition").distinct().collect())
+        return watermark_by_partition(replay.read_log_stream(spark, f"{work}/{folder}"), partitions)
+
+    tx = J.valid_rows(J.parsed_stream(
+        log_stream(tables.read_transfer_log(spark, data_dir), "transfers", BATCH_RECORDS)))
+    pub = J.distinct_stream(
+        log_stream(tables.read_balance_log(spark, data_dir), "published", BATCH_RECORDS // 5)
+    ).where(F.col("key").isNotNull())
     joined = asof_join_streams(tx, pub)
     _drain(J.start_files(joined, f"{work}/joined", f"{work}/checkpoints/joined"))
     return spark.read.parquet(f"{work}/joined")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 import pandas as pd
 
@@ -20,6 +22,8 @@ def _normal(df: pd.DataFrame) -> pd.DataFrame:
     out = pd.DataFrame(index=range(len(df)))
     for c in df.columns:
         s = df[c].reset_index(drop=True)
+        if s.map(lambda v: type(v) is datetime.date).any():
+            s = pd.to_datetime(s)
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
