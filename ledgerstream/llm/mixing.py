@@ -21,6 +21,8 @@ WEIGHTS = (1.0, 2.0, 3.0)
 MAX_EPOCHS = 3
 SEED = 17
 SLICES = 4_096
+#: Plans of up to so many sources are sent to every task, so that texts need not be shuffled.
+BROADCAST_SOURCES = 100_000
 _TURN = 2.0**53
 
 
@@ -100,6 +102,8 @@ def plan_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_epochs:
 
 def with_repetitions(docs: DataFrame, plan: DataFrame, seed: int = SEED) -> DataFrame:
     """``docs`` (doc_id, source, ...) with the plan of their source and ``times``, how often each is taken."""
+    if plan.count() <= BROADCAST_SOURCES:
+        plan = F.broadcast(plan)
     return _by_source(docs, plan).withColumn(
         "times", (F.col("whole") + F.when(_turn(seed) <= F.col("cut"), 1).otherwise(0)).cast("int"))
 
