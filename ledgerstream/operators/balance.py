@@ -27,7 +27,7 @@ def balance_table(tx: DataFrame, order: Sequence[str], key: str = "name",
                   amount: str = "amount", time: str = "time") -> DataFrame:
     """One row per customer with its final state.
 
-    Planned as a partial + final hash aggregate, so a hot customer is
+    Planned as a partial + final aggregate, so a hot customer is
     pre-aggregated on every map task before the shuffle. ``order`` fixes
     which transfer is the last one.
     """

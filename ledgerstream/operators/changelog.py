@@ -19,7 +19,7 @@ TABLE_COLUMNS = ["key", "value", "partition", "offset", "timestamp"]
 def compact(log: DataFrame, order: Sequence[str] = LOG_ORDER) -> DataFrame:
     """The last record of every non-NULL key, deletion markers kept.
 
-    One ``max_by`` aggregate, planned as partial + final hash aggregation, so
+    One ``max_by`` aggregate, planned as partial + final aggregation, so
     a hot key is reduced on every map task before the shuffle; record copies
     need no separate removal because they are identical.
     """
