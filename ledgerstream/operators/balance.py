@@ -45,15 +45,17 @@ def balance_table(tx: DataFrame, order: Sequence[str], key: str = "name",
 def with_running_balance(tx: DataFrame, order: Sequence[str], chunk: Column,
                          key: str = "name", amount: str = "amount", time: str = "time",
                          dedupe_on: Sequence[str] | None = None,
-                         seq_col: str | None = "seq") -> DataFrame:
+                         seq_col: str | None = "seq",
+                         carried: DataFrame | None = None) -> DataFrame:
     """Every transfer with its customer's state right after it.
 
     Adds ``txn_count`` (the 1-based arrival position, also written to
     ``seq_col`` when given), ``balance``, ``last_ms``, ``max_ms``,
     ``balance_time`` and the helper columns ``prev_time`` and
     ``max_time_before`` (raw times, NULL for a customer's first transfer).
+    ``carried`` is the state to continue from (see ``operators.running``).
     """
-    state = running_state(tx, key, order, chunk, amount, time, dedupe_on)
+    state = running_state(tx, key, order, chunk, amount, time, dedupe_on, carried)
     if seq_col:
         state = state.withColumn(seq_col, F.col("position"))
     return (state

@@ -66,7 +66,8 @@ def set_last_balance(value: Column, balance_doc: Column) -> Column:
     map; otherwise the new field is appended before the closing brace, which
     leaves the original text untouched.
     """
-    doc = F.try_parse_json(value)
+    # Only a text that names the field, or has an escape that could spell it, is parsed to look for it.
+    doc = F.when(value.contains("lastBalance") | value.contains("\\u"), F.try_parse_json(value))
     existing = F.try_variant_get(doc, "$['lastBalance']", "variant")
     fields = F.try_variant_get(doc, "$", "map<string,variant>")
     replaced = F.to_json(F.map_concat(
@@ -77,10 +78,10 @@ def set_last_balance(value: Column, balance_doc: Column) -> Column:
     return F.when(existing.isNotNull(), replaced).otherwise(appended)
 
 
-def enriched_records(enriched: DataFrame) -> DataFrame:
-    """Enriched rows (with raw ``value``) as keyed JSON records."""
+def enriched_records(enriched: DataFrame, *more: str) -> DataFrame:
+    """Enriched rows (with raw ``value``) as keyed JSON records, with the columns ``more`` beside."""
     doc = balance_json(F.col("last_count"), F.col("last_balance"), F.col("last_time"))
-    return enriched.select("src_partition", "src_offset", F.col("name").alias("key"),
+    return enriched.select("src_partition", "src_offset", *more, F.col("name").alias("key"),
                            set_last_balance(F.col("value"), doc).alias("value"))
 
 

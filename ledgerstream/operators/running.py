@@ -21,6 +21,10 @@ read: a written table of decoded transfers rather than raw JSON.
 A hot key thus spreads over as many tasks as it has chunks, and the only
 window over a whole key runs on chunk summaries, not rows. The chunk
 expression must be non-decreasing in the order columns.
+
+A stream continues from the totals of earlier micro-batches: ``running_state``
+takes them as one more chunk before all others, and ``closing_totals`` gives the
+totals to carry on.
 """
 
 from __future__ import annotations
@@ -31,6 +35,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 CHUNK = "_chunk"
+BEFORE_ALL = -2**63  # the chunk that holds carried totals
+TOTALS = ["count", "gross", "max_time", "last_time"]
 
 
 def second_chunks(ts_col: str = "ts", width_ms: int = 1000) -> Column:
@@ -45,7 +51,8 @@ def number_chunks(col: str, width: int = 4096) -> Column:
 
 def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
                   amount: str = "amount", time: str = "time",
-                  dedupe_on: Sequence[str] | None = None) -> DataFrame:
+                  dedupe_on: Sequence[str] | None = None,
+                  carried: DataFrame | None = None) -> DataFrame:
     """Add running per-key state to every row.
 
     Added columns:
@@ -58,7 +65,8 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
 
     ``dedupe_on`` names columns that identify a record; copies (rows equal in
     them, and hence in every column) are counted once. ``key`` must not be
-    NULL.
+    NULL. ``carried`` (``key`` and ``TOTALS``, one row per key) is the state
+    that rows continue from.
     """
     order = list(order)
     # A non-nullable chunk keeps join-inferred null filters out of the scan.
@@ -72,6 +80,10 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
         F.sum(absamt).alias("_g"),
         F.max(time).alias("_mt"),
         F.max_by(F.col(time), F.struct(*order)).alias("_lt"))
+    if carried is not None:
+        stats = stats.unionByName(carried.select(
+            key, F.lit(BEFORE_ALL).alias(CHUNK), F.col("count").alias("_n"), F.col("gross").alias("_g"),
+            F.col("max_time").alias("_mt"), F.col("last_time").alias("_lt")))
     by_chunk = Window.partitionBy(key).orderBy(CHUNK)
     earlier = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
     prefix = stats.select(
@@ -92,3 +104,16 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
                         F.greatest(F.col("_m0"), F.max(time).over(before)))
             .withColumn("prev_time", F.coalesce(F.lag(time).over(in_chunk), F.col("_l0")))
             .drop("_n0", "_g0", "_m0", "_l0", CHUNK))
+
+
+def closing_totals(df: DataFrame, key: str, order: Sequence[str], carried: DataFrame,
+                   amount: str = "amount", time: str = "time") -> DataFrame:
+    """The state of every key of ``carried`` and ``df`` after the last row of ``df``."""
+    new = df.groupBy(key).agg(
+        F.count(F.lit(1)).alias("count"), F.sum(F.abs(F.col(amount))).alias("gross"),
+        F.max(time).alias("max_time"), F.max_by(F.col(time), F.struct(*order)).alias("last_time"))
+    both = (new.withColumn("_new", F.lit(1))
+            .unionByName(carried.select(key, *TOTALS).withColumn("_new", F.lit(0))))
+    return both.groupBy(key).agg(
+        F.sum("count").alias("count"), F.sum("gross").alias("gross"),
+        F.max("max_time").alias("max_time"), F.max_by("last_time", "_new").alias("last_time"))

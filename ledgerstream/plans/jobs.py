@@ -101,19 +101,59 @@ def balance_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "src_partition", "src_offset", "key", "value")
 
 
-def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Enriched transfer documents (prior balance) written as a keyed log."""
-    out = new_work_dir(spark, "enrich_prior_json")
-    log = tables.read_transfer_log(spark, data_dir)
-    run = TR.running(log, keep_value=True)
-    enriched = E.prior_from_running(run)
-    doc = E.balance_json(F.col("last_count"), F.col("last_balance"), F.col("last_time"))
-    records = enriched.select("src_partition", "src_offset", "ts", F.col("name").alias("key"),
-                              E.set_last_balance(F.col("value"), doc).alias("value"))
-    write_keyed_log(records, out, ["ts", "src_partition", "src_offset"])
+def _written_enriched(spark: SparkSession, enriched: DataFrame, job: str) -> DataFrame:
+    """Enriched transfer documents written as a keyed log, read back."""
+    out = new_work_dir(spark, job)
+    write_keyed_log(E.enriched_records(enriched, "ts"), out, ["ts", "src_partition", "src_offset"])
     return read_keyed_log(spark, out).select("src_partition", "src_offset", "key", "value")
 
 
+def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer documents with the balance before each, written as a keyed log."""
+    run = TR.running(tables.read_transfer_log(spark, data_dir), keep_value=True)
+    return _written_enriched(spark, E.prior_from_running(run), "enrich_prior_json")
+
+
+def inclusive_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer documents with the balance right after each, written as a keyed log."""
+    run = TR.running(tables.read_transfer_log(spark, data_dir), keep_value=True)
+    return _written_enriched(spark, E.inclusive_from_running(run), "enrich_inclusive_json")
+
+
+def latest_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfer documents with their customer's final balance, written as a keyed log."""
+    return _written_enriched(spark, TR.with_final_balance(spark, data_dir), "enrich_latest_json")
+
+
+def decode_to(log: DataFrame, path: str) -> None:
+    """Write the decoded transfers and the quarantine table, as ``path/outcome=decoded``
+    and ``path/outcome=quarantined``, in one pass over the log."""
+    parsed = D.parse_transfers(D.log_position(log))
+    bad = F.col("reason").isNotNull()
+    write = parsed.select(
+        "src_partition", "src_offset", "ts", "name", "amount", "time",
+        F.when(bad, F.col("value")).alias("value"), "reason",
+        F.when(bad, "quarantined").otherwise("decoded").alias("outcome")).distinct().write
+    write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def _decode_outcome(spark: SparkSession, data_dir: str, outcome: str) -> DataFrame:
+    out = new_work_dir(spark, "decode_transfers")
+    decode_to(tables.read_transfer_log(spark, data_dir), out)
+    return spark.read.parquet(out).where(F.col("outcome") == outcome)
+
+
+def decode_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded transfers, numbered per name, with the quarantine table written beside them."""
+    valid = _decode_outcome(spark, data_dir, "decoded").drop("value", "reason", "outcome")
+    return TR.numbered(valid)
+
+
+def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table, written beside the decoded transfers."""
+    return _decode_outcome(spark, data_dir, "quarantined").select("src_partition", "src_offset", "value", "reason")
+
+
 def compact_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted balance log (written, read back)."""
     out = new_work_dir(spark, "compact_changelog")

@@ -21,7 +21,8 @@ PUBLISHED_COLUMNS = ["src_partition", "src_offset", "name", "amount", "time",
                      "published_partition", "published_offset", "published_value"]
 
 
-def _keyed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_balance_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct records of the published changelog that have a key."""
     log = tables.read_balance_log(spark, data_dir)
     return tables.distinct_records(log.where(F.col("key").isNotNull()))
 
@@ -43,7 +44,7 @@ def dedupe_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_balance_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed balance versions with a deletion flag."""
-    return D.decode_balances(_keyed_records(spark, data_dir))
+    return D.decode_balances(keyed_balance_records(spark, data_dir))
 
 
 def scan_balance_key_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +62,4 @@ def enrich_from_published(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers with the balance published at or before their arrival."""
     tx = decoded(tables.read_transfer_log(spark, data_dir))
-    return E.asof_published(tx, _keyed_records(spark, data_dir)).select(*PUBLISHED_COLUMNS)
+    return E.asof_published(tx, keyed_balance_records(spark, data_dir)).select(*PUBLISHED_COLUMNS)

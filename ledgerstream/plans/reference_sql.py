@@ -358,3 +358,37 @@ FROM (SELECT d.*, row_number() OVER w AS nth, first(src_partition) OVER w AS fir
       WINDOW w AS (PARTITION BY value ORDER BY ts, src_partition, src_offset))
 WHERE nth > 1
 """
+
+CONSOLIDATED_BALANCES_SQL = f"""
+WITH names AS (
+  SELECT name, trim(regexp_replace(nfc_normalize(lower(name)), ' +', ' ', 'g'), ' ') AS customer,
+         count(*) AS n, sum(abs(amount)) AS gross, max((ts, src_partition, src_offset)) AS arrived,
+         arg_max(time, (ts, src_partition, src_offset)) AS last
+  FROM ({DECODED_TRANSFERS_SQL}) GROUP BY name)
+SELECT customer, count(*) AS spellings, arg_min(name, (-n, name)) AS main_name,
+       CAST(sum(n) AS BIGINT) AS txn_count, CAST(sum(gross) AS BIGINT) AS balance,
+       greatest(arg_max(last, arrived), 0) AS last_ms
+FROM names GROUP BY customer
+"""
+
+RECOVERED_BALANCES_SQL = f"""
+WITH saved AS (
+  SELECT * FROM ({DECODED_BALANCES_SQL}) WHERE key IS NOT NULL AND (deleted OR count IS NOT NULL)
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY "timestamp" DESC, partition DESC, "offset" DESC) = 1),
+since AS (
+  SELECT name, count(*) AS added, CAST(sum(abs(amount)) AS BIGINT) AS gross, arg_max(time, seq) AS last
+  FROM ({DECODED_TRANSFERS_SQL}) t LEFT JOIN saved s ON t.name = s.key
+  WHERE s.key IS NULL OR t.ts >= s."timestamp" GROUP BY name)
+SELECT coalesce(n.name, s.key) AS name, coalesce(added, 0) AS added,
+       coalesce(s.count, 0) + coalesce(added, 0) AS txn_count,
+       CASE WHEN added IS NULL THEN s.balance ELSE abs(coalesce(s.balance, 0)) + gross END AS balance,
+       CASE WHEN added IS NULL THEN s.time_ms ELSE greatest(last, 0) END AS last_ms
+FROM since n FULL JOIN (SELECT * FROM saved WHERE NOT deleted) s ON n.name = s.key
+"""
+
+UNUSUAL_TRANSFERS_SQL = f"""
+SELECT src_partition, src_offset, name, amount, seq - 1 AS last_count, CAST(before AS BIGINT) AS last_balance
+FROM (SELECT *, sum(abs(amount)) OVER (PARTITION BY name ORDER BY seq) - abs(amount) AS before
+      FROM ({DECODED_TRANSFERS_SQL}))
+WHERE seq > 10 AND CAST(abs(amount) AS HUGEINT) * (seq - 1) > 10 * before
+"""

@@ -41,8 +41,6 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("records")))
 
 
-
-
 def balance_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Published balances beside those recomputed from the transfer log.
 

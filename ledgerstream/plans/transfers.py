@@ -53,9 +53,13 @@ def running(log: DataFrame, keep_value: bool = False, chunk_ms: int = 1000) -> D
 
 def decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transfers with ``seq``, their 1-based arrival rank per name."""
-    log = tables.read_transfer_log(spark, data_dir)
-    return running(log).select("src_partition", "src_offset", "ts", "name", "amount",
-                               "time", "seq")
+    return numbered(materialized(decoded(tables.read_transfer_log(spark, data_dir)), "decoded_transfers"))
+
+
+def numbered(tx: DataFrame) -> DataFrame:
+    """Decoded transfers with their arrival rank per name."""
+    return B.with_running_balance(tx, ARRIVAL, second_chunks("ts")).select(
+        "src_partition", "src_offset", "ts", "name", "amount", "time", "seq")
 
 
 def quarantine_invalid_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,12 +117,16 @@ def enrich_inclusive_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.enriched_records(E.inclusive_from_running(running(log, keep_value=True)))
 
 
-def enrich_latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Original transfer documents with ``lastBalance`` = the final balance."""
+def with_final_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer, raw document included, with its customer's final balance."""
     log = tables.read_transfer_log(spark, data_dir)
     tx = materialized(decoded(log, keep_value=True), "decoded_transfers")
-    balances = B.balance_table(tx.drop("value"), ARRIVAL)
-    return E.enriched_records(E.latest_join(tx, balances))
+    return E.latest_join(tx, B.balance_table(tx.drop("value"), ARRIVAL))
+
+
+def enrich_latest_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Original transfer documents with ``lastBalance`` = the final balance."""
+    return E.enriched_records(with_final_balance(spark, data_dir))
 
 
 def balance_records(run: DataFrame) -> DataFrame:

@@ -8,8 +8,8 @@ from saved progress after a stop or crash:
 - file sinks commit each micro-batch exactly once through their metadata
   log, so a batch replayed after a crash writes nothing twice;
 - ``foreachBatch`` writers overwrite a folder named after the batch id, or
-  write a new version of a table derived from the previous one, so a
-  replayed batch leaves the same result.
+  write new versions of a table's buckets derived from those before the batch
+  (``streaming.keyed_table``), so a replayed batch leaves the same result.
 
 Copies of a record landed twice are dropped by ``(partition, offset)``. The
 positions seen are kept for good, on disk in the state store, so no first copy is
@@ -20,19 +20,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerstream.functions import floor_at_zero, iso_millis
-from ledgerstream.operators import changelog as C
+from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
-from ledgerstream.streaming import state as S
+from ledgerstream.operators.running import closing_totals, second_chunks
+from ledgerstream.streaming.keyed_table import KeyedTable
 
 ARRIVAL = ["ts", "src_partition", "src_offset"]
-VALID_DDL = ("src_partition INT, src_offset BIGINT, ts TIMESTAMP, name STRING, "
-             "amount BIGINT, time BIGINT")
+BatchWriter = Callable[[DataFrame, int], None]
 
 
 def distinct_stream(log_stream: DataFrame) -> DataFrame:
@@ -55,34 +54,26 @@ def valid_rows(parsed: DataFrame, keep_value: bool = False) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*cols, *(["value"] if keep_value else []))
 
 
-def running_state_stream(valid: DataFrame, keep_value: bool = False) -> DataFrame:
-    """One row per transfer with the customer's state before and after it,
-    state carried across micro-batches (see ``streaming.state``)."""
-    ddl = VALID_DDL + (", value STRING" if keep_value else "")
-    columns = [f.name for f in valid.schema.fields]
-    fn = S.balance_steps(ARRIVAL, columns)
-    return valid.groupBy("name").applyInPandasWithState(
-        fn, S.output_schema(ddl), S.STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def balance_writer(totals_root: str, write: BatchWriter, key: str = "name") -> BatchWriter:
+    """A batch function that hands valid transfers with their running balance to ``write``.
 
+    Each batch goes through the same chunked scan as the batch jobs, so a hot
+    customer is spread over many tasks, and continues from the customers' totals
+    after the batch before, kept in ``totals_root``.
+    """
+    totals = totals_table(totals_root, key)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        carried = totals.read(batch.sparkSession, batch, below=batch_id)
+        write(B.with_running_balance(batch, ARRIVAL, second_chunks("ts"), key, carried=carried), batch_id)
+        totals.write(closing_totals(batch, key, ARRIVAL, carried), batch_id)
 
-def running_balance_rows(state_rows: DataFrame) -> DataFrame:
-    """State rows as running-balance rows (state right after each transfer)."""
-    return (state_rows
-            .withColumn("seq", F.col("position"))
-            .withColumn("txn_count", F.col("position"))
-            .withColumn("balance", F.col("gross"))
-            .withColumn("last_ms", floor_at_zero(F.col("time")))
-            .withColumn("max_ms", floor_at_zero(F.col("max_time")))
-            .withColumn("balance_time", iso_millis(F.col("last_ms"))))
+    return run
 
 
-def prior_rows(state_rows: DataFrame) -> DataFrame:
-    """State rows as enrichment rows with the state just before each
-    transfer; a customer's very first transfer has none and is dropped."""
-    return (state_rows.where(F.col("position") > 1)
-            .withColumn("last_count", F.col("position") - 1)
-            .withColumn("last_balance", F.col("gross") - F.abs(F.col("amount")))
-            .withColumn("last_time", iso_millis(floor_at_zero(F.col("prev_time")))))
+def totals_table(root: str, key: str = "name") -> KeyedTable:
+    """Every customer's count, gross balance, greatest and last time after the last finished batch."""
+    return KeyedTable(root, key, f"{key} STRING, count BIGINT, gross BIGINT, max_time BIGINT, last_time BIGINT")
 
 
 def balance_updates(valid: DataFrame) -> DataFrame:
@@ -113,84 +104,32 @@ def start_files(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return w.start(path)
 
 
-def start_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
+def start_batches(df: DataFrame, fn: BatchWriter, checkpoint: str,
                   output_mode: str = "append", trigger: dict | None = None,
                   name: str | None = None) -> StreamingQuery:
     """Hand every micro-batch to ``fn(batch, batch_id)``; ``fn`` must be
-    idempotent per batch id, since a batch can be replayed after a crash."""
-    return _writer(df, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(fn).start()
+    idempotent per batch id, since a batch can be replayed after a crash.
+    The batch is kept while ``fn`` runs, so several outputs compute it once."""
+    def run(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            fn(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    return _writer(df, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(run).start()
 
 
-def batch_folder_writer(root: str) -> Callable[[DataFrame, int], None]:
+def batch_folder_writer(root: str) -> BatchWriter:
     """Write each micro-batch to ``root/batch_id=N`` (replays overwrite)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
     return write
 
 
-# Versioned tables merged from micro-batches ---------------------------------
-
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return []
-    out = []
-    for st in fs.listStatus(path):
-        name = st.getPath().getName()
-        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                st.getPath(), "_SUCCESS")):
-            out.append(int(name[2:]))
-    return sorted(out)
-
-
-def latest_version(spark: SparkSession, root: str, below: int | None = None) -> int | None:
-    """The newest complete version of a versioned table (optionally < below)."""
-    vs = [v for v in _versions(spark, root) if below is None or v < below]
-    return vs[-1] if vs else None
-
-
-def read_versioned(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """The current state of a versioned table (empty when none written)."""
-    v = latest_version(spark, root)
-    if v is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{root}/v={v}")
-
-
-def versioned_merge(root: str, key: str, schema: str,
-                    prepare: Callable[[DataFrame], DataFrame],
-                    delete_when: Callable[[DataFrame], object] | None = None
-                    ) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging each batch into a keyed table.
-
-    ``prepare`` turns the batch into at most one row per key. Version ``N``
-    of the table is the newest version before ``N`` with the batch's keys
-    replaced (and, with ``delete_when``, the matching rows removed), written
-    to ``root/v=N``. Replaying batch ``N`` rebuilds the same version.
-
-    Each version is a full copy of the table, which suits tables that fit a
-    few tasks; a table format with in-place MERGE is the choice for large
-    ones.
-    """
+def merge_writer(table: KeyedTable, latest: Callable[[DataFrame], DataFrame]) -> BatchWriter:
+    """Merge each micro-batch into ``table``; ``latest`` picks one row per key from old and new ones."""
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = prepare(batch)
-        prev = latest_version(spark, root, below=batch_id)
-        if prev is None:
-            base = spark.createDataFrame([], schema)
-        else:
-            base = spark.read.schema(schema).parquet(f"{root}/v={prev}")
-        kept = base.join(changes.select(key), key, "left_anti")
-        merged = kept.unionByName(changes.select(*base.columns))
-        if delete_when is not None:
-            merged = merged.where(~delete_when(merged))
-        merged.write.mode("overwrite").parquet(f"{root}/v={batch_id}")
+        before = table.read(batch.sparkSession, batch, below=batch_id)
+        table.write(latest(before.unionByName(batch.select(*before.columns))), batch_id)
     return merge
-
-
-def last_per_key(batch: DataFrame) -> DataFrame:
-    """Last record per non-NULL key within one batch of a changelog."""
-    return C.compact(batch)

@@ -10,22 +10,24 @@ under the session's checkpoint root.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from ledgerstream.operators import enrich as E
-from ledgerstream.operators.changelog import TABLE_COLUMNS
+from ledgerstream.operators.changelog import TABLE_COLUMNS, compact
 from ledgerstream.operators.encode import publish_records
 from ledgerstream.session import new_work_dir, use_disk_backed_state
 from ledgerstream.sources import replay, tables
 from ledgerstream.streaming import jobs as J
+from ledgerstream.streaming.keyed_table import KeyedTable
 
 BATCH_RECORDS = 5000
 RUNNING_COLUMNS = ["src_partition", "src_offset", "name", "seq", "txn_count", "balance",
                    "last_ms", "max_ms", "balance_time"]
 BALANCE_COLUMNS = ["name", "txn_count", "balance", "last_ms", "max_ms", "balance_time"]
-PRIOR_COLUMNS = ["src_partition", "src_offset", "name", "amount", "time",
-                 "last_count", "last_balance", "last_time"]
 BALANCE_TABLE_SCHEMA = ("name STRING, txn_count BIGINT, balance BIGINT, last_ms BIGINT, "
                         "max_ms BIGINT, balance_time STRING")
 CHANGELOG_TABLE_SCHEMA = ("key STRING, value STRING, partition INT, offset BIGINT, "
@@ -53,40 +55,63 @@ def _drain(*queries) -> None:
             raise q.exception()
 
 
-def start_balance_job(spark: SparkSession, work: str, keep_value: bool = False):
-    """Running-balance queries of one work folder: the state rows to
-    ``state`` and invalid records to ``quarantine``."""
-    parsed = J.parsed_stream(_stream(spark, work))
-    q1 = J.start_files(J.quarantine_rows(parsed), f"{work}/quarantine",
-                       f"{work}/checkpoints/quarantine")
-    state_rows = J.running_state_stream(J.valid_rows(parsed, keep_value), keep_value)
-    q2 = J.start_files(state_rows, f"{work}/state", f"{work}/checkpoints/state")
-    return q1, q2
+def start_balance_job(spark: SparkSession, work: str, output: Callable[[DataFrame], DataFrame],
+                      keep_value: bool = False) -> StreamingQuery:
+    """The balance query of one work folder: ``output`` of every transfer with its
+    running balance goes to ``output``, invalid records go to ``quarantine``."""
+    write = J.batch_folder_writer(f"{work}/output")
+    balances = J.balance_writer(f"{work}/totals", lambda rows, batch_id: write(output(rows), batch_id))
+    quarantine = J.batch_folder_writer(f"{work}/quarantine")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        quarantine(J.quarantine_rows(batch), batch_id)
+        balances(J.valid_rows(batch, keep_value), batch_id)
+
+    return J.start_batches(J.parsed_stream(_stream(spark, work)), run, f"{work}/checkpoints/output")
 
 
-def _state_rows(spark: SparkSession, data_dir: str, job: str, keep_value: bool = False):
+def read_output(spark: SparkSession, work: str) -> DataFrame:
+    """What the balance query of a work folder has written."""
+    return spark.read.parquet(f"{work}/output").drop("batch_id")
+
+
+def _balance_output(spark: SparkSession, data_dir: str, job: str,
+                    output: Callable[[DataFrame], DataFrame]) -> DataFrame:
     work = stage(spark, data_dir, tables.TRANSFER_LOG, job)
-    _drain(*start_balance_job(spark, work, keep_value))
-    return spark.read.parquet(f"{work}/state")
+    _drain(start_balance_job(spark, work, output))
+    return read_output(spark, work)
 
 
 def stream_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer state kept across batches; one balance row per transfer."""
-    rows = _state_rows(spark, data_dir, "stream_running_balance")
-    return J.running_balance_rows(rows).select(*RUNNING_COLUMNS)
+    return _balance_output(spark, data_dir, "stream_running_balance", lambda run: run.select(*RUNNING_COLUMNS))
 
 
 def stream_decode_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded transfers with per-name numbering continued across batches."""
-    rows = _state_rows(spark, data_dir, "stream_decode_transfers")
-    return rows.select("src_partition", "src_offset", "ts", "name", "amount", "time",
-                       F.col("position").alias("seq"))
+    return _balance_output(spark, data_dir, "stream_decode_transfers", lambda run: run.select(
+        "src_partition", "src_offset", "ts", "name", "amount", "time", "seq"))
 
 
 def stream_enrich_prior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transfers with the balance before them, from carried state."""
-    rows = _state_rows(spark, data_dir, "stream_enrich_prior")
-    return J.prior_rows(rows).select(*PRIOR_COLUMNS)
+    """Transfers written with the balance before them, as they arrive."""
+    return _balance_output(spark, data_dir, "stream_enrich_prior",
+                           lambda run: E.prior_from_running(run).select(*E.ENRICH_COLUMNS))
+
+
+def unusual_transfers(run: DataFrame, times: int = 10, earlier: int = 10) -> DataFrame:
+    """Transfers of more than ``times`` the mean absolute amount of their customer's
+    earlier ones, of which there are at least ``earlier``. Compared without rounding."""
+    wide = lambda c: c.cast("decimal(19,0)")
+    prior = E.prior_from_running(run)
+    above = wide(F.abs(F.col("amount"))) * wide(F.col("last_count")) > wide(F.col("last_balance")) * F.lit(times)
+    return prior.where((F.col("last_count") >= earlier) & above).select(
+        "src_partition", "src_offset", "name", "amount", "last_count", "last_balance")
+
+
+def alert_unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on transfers far above what their customer has moved before, written as they arrive."""
+    return _balance_output(spark, data_dir, "alert_unusual_transfers", unusual_transfers)
 
 
 def stream_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,42 +133,37 @@ def publish_current_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     name, beside an appended changelog of the updates; returns the table."""
     work = stage(spark, data_dir, tables.TRANSFER_LOG, "publish_current_balances")
     valid = J.valid_rows(J.parsed_stream(_stream(spark, work)))
+    current = KeyedTable(f"{work}/current", "name", BALANCE_TABLE_SCHEMA)
     append = J.batch_folder_writer(f"{work}/changelog")
-    merge = J.versioned_merge(f"{work}/current", "name", BALANCE_TABLE_SCHEMA,
-                              lambda b: b.select(*BALANCE_COLUMNS))
+    merge = J.merge_writer(current, lambda rows: rows.groupBy("name").agg(
+        F.max_by(F.struct(*BALANCE_COLUMNS), "txn_count").alias("r")).select("r.*"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         append(batch, batch_id)
         merge(batch, batch_id)
 
-    q = J.start_batches(J.balance_updates(valid), publish, f"{work}/checkpoints/current",
-                        output_mode="update")
-    _drain(q)
-    return J.read_versioned(spark, f"{work}/current", BALANCE_TABLE_SCHEMA)
+    _drain(J.start_batches(J.balance_updates(valid), publish, f"{work}/checkpoints/current",
+                           output_mode="update"))
+    return current.read(spark)
 
 
-def _changelog_stream(spark: SparkSession, work: str) -> DataFrame:
-    return J.distinct_stream(_stream(spark, work)).where(F.col("key").isNotNull())
+def _compacted(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """The last record of every key, merged batch by batch, deletions kept."""
+    work = stage(spark, data_dir, tables.BALANCE_LOG, job)
+    table = KeyedTable(f"{work}/table", "key", CHANGELOG_TABLE_SCHEMA)
+    records = J.distinct_stream(_stream(spark, work)).where(F.col("key").isNotNull())
+    _drain(J.start_batches(records, J.merge_writer(table, compact), f"{work}/checkpoints/table"))
+    return table.read(spark).select(*TABLE_COLUMNS)
 
 
 def stream_changelog_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current published balances, upserted and deleted batch by batch."""
-    work = stage(spark, data_dir, tables.BALANCE_LOG, "stream_changelog_to_table")
-    merge = J.versioned_merge(f"{work}/table", "key", CHANGELOG_TABLE_SCHEMA, J.last_per_key,
-                              delete_when=lambda t: t["value"].isNull())
-    _drain(J.start_batches(_changelog_stream(spark, work), merge, f"{work}/checkpoints/table"))
-    return J.read_versioned(spark, f"{work}/table", CHANGELOG_TABLE_SCHEMA).select(*TABLE_COLUMNS)
+    return _compacted(spark, data_dir, "stream_changelog_to_table").where(F.col("value").isNotNull())
 
 
 def stream_compact_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The compacted published log, merged batch by batch, deletions kept."""
-    work = stage(spark, data_dir, tables.BALANCE_LOG, "stream_compact_changelog")
-    merge = J.versioned_merge(f"{work}/compacted", "key", CHANGELOG_TABLE_SCHEMA,
-                              J.last_per_key)
-    _drain(J.start_batches(_changelog_stream(spark, work), merge,
-                           f"{work}/checkpoints/compacted"))
-    return J.read_versioned(spark, f"{work}/compacted",
-                            CHANGELOG_TABLE_SCHEMA).select(*TABLE_COLUMNS)
+    return _compacted(spark, data_dir, "stream_compact_changelog")
 
 
 def stream_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,11 +214,6 @@ def stream_publish_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{work}/published")
 
 
-def enriched_prior_records(state_rows: DataFrame) -> DataFrame:
-    """State rows (with raw ``value``) as enriched JSON records keyed by name."""
-    return E.enriched_records(J.prior_rows(state_rows))
-
-
 def stream_enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers joined to the balance changelog stream as of their append
     time. The two logs are replayed at different paces (transfers in larger

@@ -353,3 +353,11 @@ def test_fold_balances_from_any_start(start):
     if start == 0:
         assert fold32_oracle(amounts.tolist()) == expected
     assert fold_balances(start, amounts).tolist() == expected
+
+
+def test_spellings_of_one_customer():
+    from ledgerstream.plans.customers import same_customer
+    spellings = ["  JOSÉ  Ruiz ", "josé ruiz", "José Ruiz"]  # composed and decomposed accents
+    assert {same_customer(s) for s in spellings} == {"josé ruiz"}
+    assert same_customer("jose ruiz") != same_customer(spellings[0])
+    assert same_customer("a\tb ") == "a\tb" and same_customer("  ") == ""

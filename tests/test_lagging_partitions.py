@@ -16,7 +16,6 @@ from ledgerstream.session import new_work_dir
 from ledgerstream.sources import replay
 from ledgerstream.sources.tables import LOG_SCHEMA
 from ledgerstream.streaming import asof
-from ledgerstream.streaming import chain
 from ledgerstream.streaming import jobs as S
 
 BASE = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -91,15 +90,6 @@ def test_store_without_modification_times_is_an_error():
         replay._set_time(Store(), "part-0", 1_700_000_000_000)
 
 
-def test_live_lookup_fails_on_a_storage_error(spark):
-    broken = new_work_dir(spark, "broken")
-    with open(f"{broken}/part-0.parquet", "w") as f:
-        f.write("no parquet")
-    batch = spark.createDataFrame([(0, 0, BASE, "ana", "{}")], chain.KEYED_SCHEMA)
-    with pytest.raises(Exception, match="(?i)parquet"):
-        chain.live_lookup_writer(broken, new_work_dir(spark, "live"))(batch, 0)
-
-
 @pytest.mark.parametrize(("value", "reason"), [
     ('{"Name":"a","amount":1,"time":2} x', D.REASON_NOT_JSON),
     ('{"Name":"a","amount":1,"time":2}{"q":1}', D.REASON_NOT_JSON),

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import glob
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from ledgerstream.plans import jobs, transfers
+from ledgerstream.session import new_work_dir
 from ledgerstream.sources import tables
 from tests.frames import assert_same_rows
 
@@ -40,6 +44,25 @@ def test_strict_decode_passes_clean_log(spark, sf001):
     assert transfers.validate_strict(clean).count() == clean.count()
 
 
-def test_keyed_log_layout(spark, sf001):
-    keyed = jobs.rekey_transfers(spark, sf001)
-    assert keyed.count() == transfers.rekeyed(spark, sf001).count()
+def test_keyed_log_layout(spark, sf0001):
+    """A key lies in one log partition, whose files in name order hold the records in arrival order."""
+    out = new_work_dir(spark, "layout")
+    jobs.rekey_to(tables.read_transfer_log(spark, sf0001), f"{out}/keyed", f"{out}/quarantine")
+    home, records = {}, 0
+    for folder in glob.glob(f"{out}/keyed/log_partition=*"):
+        files = sorted(glob.glob(f"{folder}/*.parquet"))
+        rows = [r for f in files for r in pq.ParquetFile(f).read().to_pylist()]
+        arrival = [(r["ts"], r["src_partition"], r["src_offset"]) for r in rows]
+        assert arrival == sorted(arrival)
+        records += len(rows)
+        for r in rows:
+            assert home.setdefault(r["key"], folder) == folder
+    assert records == transfers.rekeyed(spark, sf0001).count()
+
+
+def test_decoded_and_quarantined_share_out_the_log(spark, sf0001):
+    out = new_work_dir(spark, "decoded")
+    log = tables.read_transfer_log(spark, sf0001)
+    jobs.decode_to(log, out)
+    assert {r["outcome"]: r["count"] for r in spark.read.parquet(out).groupBy("outcome").count().collect()} == {
+        "decoded": transfers.decoded(log).count(), "quarantined": transfers.D.invalid_transfers(log).count()}
