@@ -19,6 +19,7 @@ from ledgerstream.operators import balance as B
 from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
+from ledgerstream.operators import fold32 as fold32_module
 from ledgerstream.operators.fold32 import abs32 as fold32_abs
 from ledgerstream.operators.fold32 import fold32, fold32_oracle, fold_balances
 from ledgerstream.operators.fold32 import wrap32 as fold32_wrap
@@ -127,6 +128,28 @@ def test_fold32_overflow(spark):
     assert last == {"w": (4, -2147483490), "n": (1, 5), "m": (2, -2147483647)}
 
 
+def test_fold32_converges_soon_after_one_huge_amount(spark, monkeypatch):
+    """Small amounts after a huge one leave few rows to be folded one block after the other."""
+    written = {}
+    real = fold32_module._materialized
+
+    def capture(df, name):
+        written[name] = real(df, name)
+        return written[name]
+
+    monkeypatch.setattr(fold32_module, "_materialized", capture)
+    rng = np.random.default_rng(3)
+    falling = [2**k for k in range(30, 4, -1) for _ in range(2)]  # sums up to the huge amount
+    amounts = [5, 2**31 - 9, *falling, *rng.integers(-20, 21, 3000).tolist()]
+    rows = [(0, i, BASE + dt.timedelta(seconds=i // 100), "ana", a, 0) for i, a in enumerate(amounts)]
+    tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
+                                     "name STRING, amount BIGINT, time BIGINT")
+    got = fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset"], block_rows=500)
+    assert [r.balance for r in got.orderBy("src_offset").collect()] == fold32_oracle(amounts)
+    late = written["fold32_blocks"].where("_pos > 500 and _bal is null").groupBy("_blk").count().collect()
+    assert late and all(r["count"] < 100 for r in late), late
+
+
 def test_fold32_vectorised_equals_row_by_row():
     rng = np.random.default_rng(7)
     amounts = np.concatenate([rng.integers(-2**40, 2**40, 3000),

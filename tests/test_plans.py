@@ -32,12 +32,12 @@ def test_balance_table_pre_aggregates_before_shuffle(spark, sf0001):
 
 
 def test_row_window_is_keyed_by_name_and_chunk(spark, sf0001):
+    """Windows over a whole customer see one row per chunk; rows are only sorted within a chunk."""
     plan = plan_of(transfers.running_balance(spark, sf0001))
-    windows = re.findall(r"Window \[.*?\], \[([^\]]*)\], \[", plan)
-    assert windows, plan
-    # The only window partitioned by name alone runs over chunk summaries.
-    row_windows = [w for w in windows if "_chunk" in w]
-    assert row_windows
+    windows = re.findall(r"Window \[.*\], \[([^\]]*)\], \[([^\]]*)\]", plan)
+    assert any("_chunk" in keys for keys, _ in windows), plan
+    for keys, order in windows:
+        assert "_chunk" in keys or order.startswith("_chunk"), (keys, order)
 
 
 def test_fold32_groups_python_work_by_key_and_block(spark, sf0001, monkeypatch):
