@@ -26,9 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the least doc_id of each group of near copies."""
-    groups = simhash_dedup.near_copies(docs)
-    surplus = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(*docs.columns)
+    return simhash_dedup.drop_copies(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -121,7 +121,7 @@ def link_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, print, component_id) for every row of ``docs`` (doc_id, text).
+    """(doc_id, print, component_id, text_hash) for every row of ``docs`` (doc_id, text).
 
     ``component_id`` is the least doc_id that can be reached over links of at
     most ``max_bits`` differing bits. Documents with equal fingerprints are joined
@@ -130,10 +130,34 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: i
     columns are dropped.
     """
     prints = durable(map_columns(
-        docs.select("doc_id", "text"),
-        lambda ids, texts: [ids, [fingerprint(t, shingle_words) for t in texts]], "doc_id long, print long"))
+        docs.select("doc_id", "text", F.xxhash64("text")),
+        lambda ids, texts, hashes: [ids, [fingerprint(t, shingle_words) for t in texts], hashes],
+        "doc_id long, print long, text_hash long"))
     nodes = durable(prints.groupBy("print").agg(F.min("doc_id").alias("node")))
     groups = components(link_fingerprints(nodes.where("node is not null"), max_bits))
     named = durable(nodes.join(groups, "node", "left")
                     .select("print", F.coalesce("component", "node").alias("component_id")))
-    return prints.join(named, "print").select("doc_id", "print", "component_id")
+    return prints.join(named, "print").select("doc_id", "print", "component_id", "text_hash")
+
+
+def drop_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of each group of near copies, with all columns of ``docs`` as they are.
+
+    The document with the least doc_id stays. Where several rows of a group share
+    that doc_id, one of them stays. Rows without a doc_id go if a document with
+    one is near; of the others, one row of each text stays.
+    """
+    groups = durable(near_copies(docs, shingle_words, max_bits))
+    first = F.col("component_id").isNull() | F.col("doc_id").eqNullSafe(F.col("component_id"))
+    surplus = groups.where(~first).select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    kept = docs.join(surplus, docs["doc_id"].eqNullSafe(surplus["copy_id"])
+                     & (F.xxhash64(docs["text"]) == surplus["text_hash"]), "left_anti")
+    repeated = durable(groups.where(first).groupBy(F.col("doc_id").alias("repeated_id")).count()
+                       .where("count > 1").select("repeated_id"))
+    if repeated.isEmpty():
+        return kept
+    again = kept["doc_id"].eqNullSafe(repeated["repeated_id"])
+    one = (kept.join(repeated, again, "left_semi")
+           .groupBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text")).alias("unnamed"))
+           .agg(F.first(F.struct(*[kept[c] for c in docs.columns])).alias("row")))
+    return kept.join(repeated, again, "left_anti").union(one.select("row.*"))

@@ -121,6 +121,21 @@ def test_near_copies_equal_brute_force(spark, docs):
         assert near == {got[i]["component_id"]} and got[i]["component_id"] <= i
 
 
+def test_one_row_of_each_group_stays(spark, docs):
+    a, b = "a text of some length that stays", "quite another text which has its own words"
+    rows = [(5, a), (3, a), (5, b), (5, b), (None, b), (None, None), (None, ""), (None, "x y z"), (None, "x y z"), (8, b + " too")]
+    odd = spark.createDataFrame([(i, t, "kept") for i, t in rows], "doc_id long, text string, component_id string")
+    got = simhash_dedup.drop_copies(odd)
+    assert got.columns == odd.columns
+    near = lambda x, y: (simhash_dedup.fingerprint(x) ^ simhash_dedup.fingerprint(y)) & (1 << 64) - 1
+    apart = [(8, b + " too", "kept")] if near(b, b + " too").bit_count() > 4 else []
+    key = lambda r: tuple(map(str, r))
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(
+        [(3, a, "kept"), (5, b, "kept"), (None, None, "kept"), (None, "", "kept"), (None, "x y z", "kept"), *apart], key=key)
+    groups = {r["component_id"] for r in simhash_dedup.near_copies(docs).collect()}
+    assert sorted(r["doc_id"] for r in simhash_dedup.drop_copies(docs).collect()) == sorted(groups)
+
+
 def test_trie_join_of_dense_groups():
     rng = np.random.default_rng(2)
     for _ in range(30):
