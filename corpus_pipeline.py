@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 4,096 tokens."""
-    return packing.pack_documents(docs, tokenizer_path())
+    """Training sequences of up to 4,096 token ids, with the documents' places in them."""
+    return packing.sequences(packing.pack_documents(docs, tokenizer_path()))
 
 
 STAGES = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -68,3 +69,13 @@ def durable(df: DataFrame) -> DataFrame:
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return df.checkpoint()
+
+
+def landed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into Parquet files in the shared checkpoint folder.
+
+    For wide rows: what follows reads only the columns that it needs.
+    """
+    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/landed-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

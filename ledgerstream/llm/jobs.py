@@ -10,7 +10,11 @@ from __future__ import annotations
 
 import os
 import uuid
+import zlib
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +34,17 @@ def tokenizer_path() -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 4,096 tokens."""
-    return packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path())
+    return with_checksums(packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path()))
+
+
+def with_checksums(packed: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids, as 32-bit little-endian integers, in place of the ids."""
+    @F.arrow_udf("long")
+    def crc32(ids: pa.Array) -> pa.Array:
+        flat, ends = ids.flatten().to_numpy().astype("<i4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
+        return pa.array([zlib.crc32(flat[a:b]) for a, b in pairwise(ends)], pa.int64())
+
+    return packed.select("doc_id", "piece", "start", "length", crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

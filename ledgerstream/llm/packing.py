@@ -17,21 +17,23 @@ from __future__ import annotations
 import json
 import os
 import re
-import zlib
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from ledgerstream.llm.columns import durable, map_columns
+from ledgerstream.llm.columns import durable, landed
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
 #: Texts of these characters alone: already in NFC, and one reading of letters, digits and space.
 _PLAIN = re.compile("[\\x01-\\x1b\\x20-\\x7fÀ-įı-ſЀ-ҁҊ-ӿ"
@@ -101,17 +103,27 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
+    out = to_arrow_schema(StructType.fromDDL(PIECES))
 
-    def cut(ids, texts):
-        encode, rows = _encoder(shared.value), []
-        for doc_id, text in zip(ids, texts, strict=True):
-            tokens = np.append(encode(text or ""), np.array([end_id], "<u4"))
-            for piece, start in enumerate(range(0, len(tokens), capacity)):
-                part = tokens[start:start + capacity]
-                rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
-        return list(zip(*rows, strict=True)) if rows else [[]] * 5
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encode, rows, tokens = _encoder(shared.value), [], []
+        for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            tokens.append(np.append(encode(text or ""), np.uint32(end_id)).astype(np.int32))
+            size = len(tokens[-1])
+            rows += [(doc_id, piece, start, min(capacity, size - start))
+                     for piece, start in enumerate(range(0, size, capacity))]
+        columns = list(zip(*rows, strict=True))
+        ends = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
+        columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens))).cast(out.field("ids").type))
+        return pa.RecordBatch.from_arrays(
+            [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
-    return map_columns(docs.select("doc_id", "text"), cut, PIECES)
+    def run(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):  # so that few texts' ids are held at once
+                yield cut(batch.slice(at, 500))
+
+    return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, ...]]:
@@ -196,7 +208,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, salts: int = 256) -> DataF
     empty input gives an empty result.
     """
     salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
-    items = pieces.select(*[c.split()[0] for c in PIECES.split(", ")]).withColumn("salt", salt)
+    columns = [c.split()[0] for c in PIECES.split(", ")]
+    items = pieces.select(*columns).withColumn("salt", salt)
     parts = items.groupBy("length", "salt").count()  # at most capacity x salts rows
     before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     parts = durable(parts.withColumn("skipped", F.coalesce(F.sum("count").over(before), F.lit(0))))
@@ -205,24 +218,37 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, salts: int = 256) -> DataF
     plan = np.array(sorted(plan_sequences(counts, capacity)) or np.empty((0, 5)), np.int64)
     shared = pieces.sparkSession.sparkContext.broadcast(plan)
 
-    def place(doc_id, piece, start, length, crc, rank):
+    @F.arrow_udf("sequence_id long, offset long")
+    def place(length: pa.Array, rank: pa.Array) -> pa.Array:
         plan = shared.value
-        length_, rank_ = np.array(length, np.int64), np.array(rank, np.int64)
+        length_, rank_ = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
         order = (plan[:, 0] << 48) + plan[:, 1]
-        row = plan[order.searchsorted((length_ << 48) + rank_, "right") - 1] if len(length) else plan
+        row = plan[order.searchsorted((length_ << 48) + rank_, "right") - 1] if len(length_) else plan[:0]
         nth = rank_ - row[:, 1]
-        return [doc_id, piece, start, length, crc, row[:, 2] + nth // row[:, 3],
-                row[:, 4] + nth % row[:, 3] * length_]
+        return pa.StructArray.from_arrays(
+            [pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length_)],
+            ["sequence_id", "offset"])
 
     within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
     ranked = (items.withColumn("nth", F.row_number().over(within) - 1)
               .join(parts.select("length", "salt", "skipped"), ["length", "salt"]))
-    return map_columns(
-        ranked.select("doc_id", "piece", "start", "length", "ids_crc32", F.col("skipped") + F.col("nth")),
-        place, PIECES + ", sequence_id long, offset long")
+    placed = ranked.withColumn("place", place("length", F.col("skipped") + F.col("nth")))
+    return placed.select(*columns, "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
                    end_id: int = END_ID) -> DataFrame:
-    """All ``docs`` as token pieces with their places in sequences of ``capacity`` tokens."""
-    return pack(durable(token_pieces(docs, tokenizer_path, capacity, end_id)), capacity)
+    """All ``docs`` as token pieces with their ids and places in sequences of ``capacity`` tokens."""
+    return pack(landed(token_pieces(docs, tokenizer_path, capacity, end_id)), capacity)
+
+
+def sequences(packed: DataFrame) -> DataFrame:
+    """The packed pieces put together: a row with all ``ids`` for each ``sequence_id``.
+
+    ``pieces`` tells by offset which part of which document stands where, so that
+    attention can be kept within documents.
+    """
+    whole = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(
+        F.struct("offset", "length", "doc_id", "piece", "start", "ids"))).alias("parts"))  # at most `capacity` parts
+    return whole.select("sequence_id", F.flatten("parts.ids").alias("ids"),
+                        F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))

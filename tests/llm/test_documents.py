@@ -41,7 +41,8 @@ def empty(spark):
 
 def test_packing_is_gapless_and_exact(docs):
     whole = Tokenizer.from_file(jobs.tokenizer_path())
-    got = packing.pack_documents(docs, jobs.tokenizer_path(), 64).toPandas()
+    packed = packing.pack_documents(docs, jobs.tokenizer_path(), 64)
+    got = jobs.with_checksums(packed).toPandas()
     for row in got.itertuples():
         ids = whole.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids + [1]
         part = np.array(ids[row.start:row.start + row.length], "<u4")
@@ -52,6 +53,22 @@ def test_packing_is_gapless_and_exact(docs):
     assert got.sequence_id.nunique() <= got.length.sum() / 64 + 2
 
 
+def test_sequences_hold_every_token(docs):
+    whole = Tokenizer.from_file(jobs.tokenizer_path())
+    rows = packing.sequences(packing.pack_documents(docs, jobs.tokenizer_path(), 64)).collect()
+    assert sorted(r["sequence_id"] for r in rows) == list(range(len(rows)))
+    found = Counter()
+    for row in rows:
+        assert len(row["ids"]) == sum(p["length"] for p in row["pieces"]) <= 64
+        for p in row["pieces"]:
+            found[p["doc_id"], p["start"], tuple(row["ids"][p["offset"]:p["offset"] + p["length"]])] += 1
+    wanted = Counter()
+    for i in [*range(len(TEXTS)), 4, 8]:
+        ids = whole.encode(TEXTS[i] or "", add_special_tokens=False).ids + [1]
+        wanted.update((i, at, tuple(ids[at:at + 64])) for at in range(0, len(ids), 64))
+    assert found == wanted
+
+
 def test_plan_matches_large_items_in_pairs():
     # 60+40, 60+40, 50+50, 50+50, and 40 with the five small ones
     plan = packing.plan_sequences({60: 2, 50: 4, 40: 3, 10: 5}, 100)
