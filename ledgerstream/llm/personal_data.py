@@ -29,10 +29,25 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
 _SOCIAL = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 
+#: Characters of an account number in each country; for others every length is tried.
+_IBAN_LENGTHS = {country: int(n) for n, countries in (
+    row.split(":") for row in (
+        "15:NO", "16:BE", "18:DK FI FO GL NL SD FK", "19:MK SI", "20:AT BA EE KZ LT LU XK MN", "21:CH HR LI LV",
+        "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM TL SO", "24:AD CZ ES MD PK RO SA SE SK TN VG",
+        "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC SM MR", "28:AL AZ BY CY DO GT HU LB PL SV NI",
+        "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
+
+
+def _words(words: str) -> re.Pattern[str]:
+    """Any of ``words``, also in the plural, with no letter before or after."""
+    return re.compile(rf"(?i)(?<![^\W\d_])(?:{words})s?(?![^\W\d_])")
+
+
 #: Kind: own score, words nearby that speak for it, words that speak against it.
 CONTEXT = {
-    "iban": (0.6, ("iban", "account", "bank", "konto", "compte", "cuenta"), ("example", "sample", "test")),
-    "social": (0.3, ("ssn", "social security", "taxpayer"), ("order", "part", "version", "invoice")),
+    "iban": (0.6, _words(r"iban|account|[^\W\d_]*bank|bank[^\W\d_]*|[^\W\d_]*konto|konto[^\W\d_]*|compte|cuenta"),
+             _words("example|sample|test")),
+    "social": (0.3, _words("ssn|social security|taxpayer"), _words("order|part|version|invoice")),
 }
 
 
@@ -75,8 +90,33 @@ def _digits(text: str) -> str:
 
 def _in_context(text: str, kind: str, start: int, end: int) -> float:
     score, speak_for, against = CONTEXT[kind]
-    near = text[max(0, start - NEARBY_CHARS):end + NEARBY_CHARS].lower()
-    return score + 0.4 * any(w in near for w in speak_for) - 0.3 * any(w in near for w in against)
+    last = end + NEARBY_CHARS
+
+    def near(words: re.Pattern[str]) -> bool:
+        found = words.search(text, max(0, start - NEARBY_CHARS), last + 1)  # one more, to see where a word ends
+        return found is not None and found.end() <= last
+
+    return score + 0.4 * near(speak_for) - 0.3 * near(against)
+
+
+def accounts(text: str) -> list[Span]:
+    """Bank accounts with a right checksum, each cut at its country's length.
+
+    Capitals that follow an account can look like more of it, so the search goes
+    on right behind each account.
+    """
+    found, at = [], 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 4
+        ends = [i + 1 for i, c in enumerate(m[0]) if c != " "]  # by number of characters
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        for n in [length] if length else range(len(ends), 14, -1):
+            if n <= len(ends) and not text[(end := m.start() + ends[n - 1]):end + 1].isalnum() and mod97(
+                    text[m.start():end].replace(" ", "")):
+                found.append(("iban", m.start(), end))
+                at = end
+                break
+    return found
 
 
 def find_personal_data(text: str | None, min_score: float = MIN_SCORE) -> list[Span]:
@@ -90,7 +130,7 @@ def find_personal_data(text: str | None, min_score: float = MIN_SCORE) -> list[S
             found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= len(_digits(m[0])) <= 15]
-    proposed = [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    proposed = accounts(text)
     proposed += [("social", *m.span()) for m in _SOCIAL.finditer(text)]
     return found + [s for s in proposed if _in_context(text, *s) >= min_score]
 

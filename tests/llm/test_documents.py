@@ -180,7 +180,11 @@ def test_components_of_a_long_chain(spark):
     ("4532 0151 1283 0366 and 4532015112830367", "card:0:19"),
     ("+1 (386) 555-3733 +12", "phone:0:17"),
     ("IBAN GB82 WEST 1234 5698 7654 32", "iban:5:32"),
-    ("SSN 123-45-6789", "social:4:15"), ("invoice 123-45-6789", ""),
+    ("IBAN AT61 1904 3002 3457 3201 BIC: X", "iban:5:29"),
+    ("AT61 1904 3002 3457 3201 AT61 1904 3002 3457 3201 BANK", "iban:0:24,iban:25:49"),
+    ("the latest: AT611904300234573201", "iban:12:32"),
+    ("SSN 123-45-6789", "social:4:15"), ("invoice 123-45-6789", ""), ("invoices 123-45-6789 ssn", ""),
+    ("SSN 123-45-6789, Department of Health", "social:4:15"),
     (None, ""),
 ])
 def test_personal_data(text, spans):
