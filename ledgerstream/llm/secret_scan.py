@@ -3,9 +3,12 @@
 Patterns find assigned passwords and tokens, access keys and long hexadecimal
 strings. Every other long run of key-like characters is a candidate, judged with
 its surroundings by a small convolutional network over characters. The network
-learns from the corpus itself: candidates that a pattern confirms are labelled
-findings, all others are not. Its scores are calibrated on findings held out from
-training, and the threshold is the highest that still recalls enough of them.
+learns from the corpus itself. Findings are what a pattern confirms, assigned
+values once more without the word that gives them away, and credentials of further
+known forms. Other candidates are labelled clean, but those that look random are left
+out, as nobody knows what they are. The scores are calibrated on candidates held out
+from training, and the threshold is the highest that still recalls enough of the
+held-out findings that the patterns do not see.
 """
 
 from __future__ import annotations
@@ -33,6 +36,14 @@ _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=]
 _ASSIGN_WORDS = ("passw", "secret", "token", "api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
+#: Tokens that a provider's prefix gives away, signed web tokens and the lines of private key files.
+_KNOWN = re.compile(
+    r"(?<![A-Za-z0-9])(?:gh[opsur]_[A-Za-z0-9]{20,}|github_pat_[A-Za-z0-9_]{20,}|glpat-[A-Za-z0-9_-]{16,}"
+    r"|xox[abeprs]-[A-Za-z0-9-]{16,}|[prs]k_(?:live|test)_[A-Za-z0-9]{16,}|npm_[A-Za-z0-9]{30,}|AIza[A-Za-z0-9_-]{30,}"
+    r"|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)"
+    r"|(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]+")
+_RANDOM = re.compile(r"[A-Za-z][0-9]+[A-Za-z]+[0-9]")
+CLEAN, PATTERNED, BARE = range(3)  # labels: no secret, one that the patterns see, one that they do not
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
 #: The network's alphabet: vowels, other small letters, capitals, digits, quotes, assignment, joints, space, other.
@@ -103,18 +114,18 @@ class CharacterNetwork:
 
 def train_network(windows: list[str], secret: np.ndarray, min_recall: float = MIN_RECALL,
                   epochs: int = 12, seed: int = 0) -> CharacterNetwork | None:
-    """Train on labelled windows; every fourth is held out for calibration and threshold.
+    """Train on windows labelled CLEAN, PATTERNED or BARE; every fourth is held out for calibration and threshold.
 
-    None if either label is missing on either side.
+    None if clean ones or secrets are missing on either side.
     """
     held = np.arange(len(secret)) % 4 == 0
-    if min(len(set(secret[held])), len(set(secret[~held]))) < 2:
+    if min(len(set(secret[held] > 0)), len(set(secret[~held] > 0))) < 2:
         return None
     rng = np.random.default_rng(seed)
     net = CharacterNetwork((rng.standard_normal((_CHANNELS * WIDTH, FILTERS)) * 0.2).astype(np.float32),
                            np.zeros(FILTERS, np.float32),
                            (rng.standard_normal(2 * FILTERS + 1) * 0.1).astype(np.float32))
-    x, y = _encoded([w for w, h in zip(windows, held, strict=True) if not h]), secret[~held].astype(np.float32)
+    x, y = _encoded([w for w, h in zip(windows, held, strict=True) if not h]), (secret[~held] > 0).astype(np.float32)
     weigh = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())).astype(np.float32)
     params = [net.kernel, net.bias, net.out]
     mean, spread, step = [p * 0 for p in params], [p * 0 for p in params], 0
@@ -138,43 +149,61 @@ def train_network(windows: list[str], secret: np.ndarray, min_recall: float = MI
 
 
 def _calibrate(net: CharacterNetwork, windows: list[str], secret: np.ndarray, min_recall: float) -> None:
-    """Fit slope and shift of the raw score on held-out findings, then take the highest threshold with the recall."""
+    """Fit slope and shift of the raw score, then take the highest threshold with the recall.
+
+    The recall is that of BARE secrets, which are what the network is there to find,
+    or of all if there are none. An even chance is always enough, as secrets of a
+    form that is not in the corpus score lower than those that are.
+    """
     z = np.concatenate([net._forward(_encoded(windows[i:i + 512]))[-1] for i in range(0, len(windows), 512)])
-    n, k = (secret == 1).sum(), (secret == 0).sum()
-    goal = np.where(secret == 1, (n + 1) / (n + 2), 1 / (k + 2))  # never quite sure, as few are held out
+    n, k = (secret > 0).sum(), (secret == 0).sum()
+    goal = np.where(secret > 0, (n + 1) / (n + 2), 1 / (k + 2))  # never quite sure, as few are held out
     for _ in range(500):
         error = 1 / (1 + np.exp(-np.clip(net.slope * z + net.shift, -30, 30))) - goal
         net.slope -= 0.05 * float((error * z).mean())
         net.shift -= 0.05 * float(error.mean())
-    scores = np.sort(net.scores(windows)[secret == 1])
-    net.threshold = float(scores[int((1 - min_recall) * len(scores))])
+    scores = np.sort(net.scores(windows)[secret == BARE if (secret == BARE).any() else secret > 0])
+    net.threshold = min(0.5, float(scores[int((1 - min_recall) * len(scores))]))
 
 
-def labelled_findings(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> DataFrame:
-    """(secret, order, window): up to ``findings`` candidates of either label, drawn by a hash of their window.
+def labelled(text: str) -> list[tuple[int, str]]:
+    """(label, window) of the text's candidates, as far as it is known what they are."""
+    sure, known = patterned(text), [m.span() for m in _KNOWN.finditer(text)]
+    found = []
+    for start, end in candidates(text):
+        if any(s < end and start < e for _, s, e in sure):
+            found.append((PATTERNED, window(text, start, end)))
+        elif any(s < end and start < e for s, e in known):
+            found.append((BARE, window(text, start, end)))
+        elif not _RANDOM.search(text, start, end):
+            found.append((CLEAN, window(text, start, end)))
+    for kind, start, end in sure:
+        if kind == "assign":
+            value = _ASSIGN.match(text, start).start(1)
+            if end - value >= 16 and _RANDOM.search(text, value, end):
+                before = text[max(0, start - BEFORE):start]
+                found.append((BARE, window(before + text[value:end + WINDOW], len(before), len(before) + end - value)))
+    return found
 
-    A candidate is labelled a secret if it overlaps a patterned span.
-    """
+
+def labelled_findings(docs: DataFrame, findings: int = SAMPLE_FINDINGS) -> DataFrame:
+    """(secret, rank, window): up to ``findings`` candidates of each label, drawn by a hash of their window."""
     def run(texts):
-        rows = set()
-        for text in filter(None, texts):
-            sure = patterned(text)
-            for start, end in candidates(text):
-                secret = int(any(s < end and start < e for _, s, e in sure))
-                seen = window(text, start, end)
-                rows.add((secret, zlib.crc32(seen.encode("utf-8", "replace")), seen))
+        rows = {(label, zlib.crc32(seen.encode("utf-8", "replace")), seen)
+                for text in filter(None, texts) for label, seen in labelled(text)}
         ranked = sorted(rows)
-        first = [r for label in (0, 1) for r in [x for x in ranked if x[0] == label][:findings]]
+        first = [r for label in (CLEAN, PATTERNED, BARE) for r in [x for x in ranked if x[0] == label][:findings]]
         return list(zip(*first, strict=True)) if first else [[]] * 3
 
     found = durable(map_columns(docs.select("text"), run, "secret int, rank long, window string"))
-    drawn = [found.where(F.col("secret") == label).distinct().orderBy("rank", "window").limit(findings) for label in (0, 1)]
-    return drawn[0].union(drawn[1])
+    drawn = [found.where(F.col("secret") == label).distinct().orderBy("rank", "window").limit(findings)
+             for label in (CLEAN, PATTERNED, BARE)]
+    return drawn[0].union(drawn[1]).union(drawn[2])
 
 
 def learn_network(docs: DataFrame, findings: int = SAMPLE_FINDINGS,
                   min_recall: float = MIN_RECALL) -> CharacterNetwork | None:
-    """A network trained on at most ``2 * findings`` labelled candidates of ``docs`` (text)."""
+    """A network trained on at most ``3 * findings`` labelled candidates of ``docs`` (text)."""
     rows = sorted((r["rank"], r["window"], r["secret"]) for r in labelled_findings(docs, findings).collect())
     return train_network([r[1] for r in rows], np.array([r[2] for r in rows]), min_recall) if rows else None
 

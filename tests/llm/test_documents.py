@@ -206,10 +206,27 @@ def test_secrets(spark):
     unseen = f"so {key()[:31].upper()}9 was it"
     (sure, found), (_, clean) = secret_scan.find_secrets([f"password: hunter2hunter2 {unseen}", "counterrevolutionaries met"], network)
     assert [s[0] for s in sure] == ["assign"] and found[0] == sure[0] and not clean
+    assert [s[0] for s in found[1:]] == ["learned"]
     masked = secret_scan.mask_secrets(docs, network).collect()
     assert all(("token" in (t or "")) == ("[secret]" in r["text"]) for r, (_, t) in zip(masked, rows, strict=True))
 
 
+def test_recall_of_secrets_without_a_pattern():
+    """Invented keys of a form that no pattern knows, in a corpus with assigned keys and a few bare tokens."""
+    rng = random.Random(4)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    mixed = lambda n: "".join(rng.choices(letters + letters.upper() + "0123456789", k=n))
+    word = lambda n: "".join(rng.choices(letters, k=n))
+    texts = [f"{word(5)} {word(7)} {x} {word(4)} {word(6)}" for _ in range(300) for x in (
+        f"api_key = '{mixed(32)}'", f"ghp_{mixed(36)}", word(20), f"{word(6)}-{word(5)}/{word(9)}", str(rng.randrange(10**15, 10**16)))]
+    rows = [x for t in texts for x in secret_scan.labelled(t)]
+    rng.shuffle(rows)
+    network = secret_scan.train_network([w for _, w in rows], np.array([label for label, _ in rows]))
+    hits = lambda made: np.mean([bool(f) for _, f in secret_scan.find_secrets(made, network)])
+    assert hits([f"{word(5)} {word(4)} {mixed(28)} {word(6)}" for _ in range(200)]) > 0.95
+    assert hits([f"{word(5)} {word(4)} {word(9)}-{word(12)} {word(6)}" for _ in range(200)]) < 0.05
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 7), ["a", "a", "a", "b", None][i % 5]) for i in range(2_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
