@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ LEARNED_KIND = "learned"
 SAMPLE_FINDINGS = 1_500
 MIN_RECALL = 0.98
 MASK = "[secret]"
-BEFORE, WINDOW = 20, 64
+BEFORE, WINDOW, STEP = 20, 64, 24
 WIDTH, FILTERS = 5, 16
 
 _ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
@@ -43,6 +44,7 @@ _KNOWN = re.compile(
     r"|eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]+)"
     r"|(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]+")
 _RANDOM = re.compile(r"[A-Za-z][0-9]+[A-Za-z]+[0-9]")
+MIN_SHOWN = 16  # characters of a secret in a window that is labelled one
 CLEAN, PATTERNED, BARE = range(3)  # labels: no secret, one that the patterns see, one that they do not
 _CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 
@@ -71,20 +73,28 @@ def candidates(text: str) -> list[tuple[int, int]]:
     return [m.span() for m in _CANDIDATE.finditer(text)]
 
 
-def window(text: str, start: int, end: int) -> str:
-    """The candidate and what surrounds it, NUL-padded at the text's ends, and how much is the candidate."""
-    around = text[max(0, start - BEFORE):start - BEFORE + WINDOW].rjust(
-        min(WINDOW, len(text) - start + BEFORE), "\0")
-    return around.ljust(WINDOW, "\0") + chr(min(end - start, WINDOW - BEFORE))
+def windows(text: str, start: int, end: int) -> list[tuple[int, int, str]]:
+    """Overlapping views of the whole candidate and of what surrounds it on both sides.
+
+    Each comes with the start and end of the candidate's part in it, and is
+    NUL-padded at the text's ends and followed by where that part begins and ends.
+    """
+    found = []
+    for at in range(start - BEFORE, max(start, end + BEFORE - WINDOW + STEP), STEP):
+        seen = ("\0" * -at + text[max(0, at):at + WINDOW]).ljust(WINDOW, "\0")
+        first, last = max(start, at), min(end, at + WINDOW)
+        if first < last:
+            found.append((first, last, seen + chr(first - at) + chr(last - at)))
+    return found
 
 
 def _encoded(windows: list[str]) -> np.ndarray:
     """[window, place, channel]: one-hot character classes and a mark on the candidate."""
-    codes = np.array([[min(ord(c), 127) for c in w] for w in windows], np.int64).reshape(-1, WINDOW + 1)
+    codes = np.array([[min(ord(c), 127) for c in w] for w in windows], np.int64).reshape(-1, WINDOW + 2)
     out = np.zeros((len(codes), WINDOW, _CHANNELS), np.float32)
-    np.put_along_axis(out, _CLASS_OF[codes[:, :-1]][:, :, None].astype(np.int64), 1, axis=2)
+    np.put_along_axis(out, _CLASS_OF[codes[:, :-2]][:, :, None].astype(np.int64), 1, axis=2)
     place = np.arange(WINDOW)
-    out[:, :, -1] = (place >= BEFORE) & (place < BEFORE + codes[:, -1:])
+    out[:, :, -1] = (place >= codes[:, -2:-1]) & (place < codes[:, -1:])
     return out
 
 
@@ -167,22 +177,27 @@ def _calibrate(net: CharacterNetwork, windows: list[str], secret: np.ndarray, mi
 
 
 def labelled(text: str) -> list[tuple[int, str]]:
-    """(label, window) of the text's candidates, as far as it is known what they are."""
+    """(label, window) of the text's candidates, as far as it is known what is in view."""
     sure, known = patterned(text), [m.span() for m in _KNOWN.finditer(text)]
+    spans = [(PATTERNED, s, e) for _, s, e in sure] + [(BARE, s, e) for s, e in known]
     found = []
     for start, end in candidates(text):
-        if any(s < end and start < e for _, s, e in sure):
-            found.append((PATTERNED, window(text, start, end)))
-        elif any(s < end and start < e for s, e in known):
-            found.append((BARE, window(text, start, end)))
-        elif not _RANDOM.search(text, start, end):
-            found.append((CLEAN, window(text, start, end)))
+        near = [x for x in spans if x[1] < end and start < x[2]]
+        for first, last, seen in windows(text, start, end):
+            shown = [(min(last, e) - max(first, s), label) for label, s, e in near if s < last and first < e]
+            if shown:
+                if max(shown)[0] >= min(MIN_SHOWN, end - start):
+                    found.append((min(label for _, label in shown), seen))
+            elif not _RANDOM.search(text, first, last):
+                found.append((CLEAN, seen))
     for kind, start, end in sure:
         if kind == "assign":
             value = _ASSIGN.match(text, start).start(1)
-            if end - value >= 16 and _RANDOM.search(text, value, end):
+            if end - value >= MIN_SHOWN and _RANDOM.search(text, value, end):
                 before = text[max(0, start - BEFORE):start]
-                found.append((BARE, window(before + text[value:end + WINDOW], len(before), len(before) + end - value)))
+                bare = before + text[value:end + WINDOW]
+                found += [(BARE, seen) for first, last, seen in windows(bare, len(before), len(before) + end - value)
+                          if last - first >= MIN_SHOWN]
     return found
 
 
@@ -215,12 +230,13 @@ def find_secrets(texts: list[str | None], network: CharacterNetwork | None) -> l
     if network is not None:
         open_ = [(i, start, end) for i, text in enumerate(texts) if text for start, end in candidates(text)
                  if not any(s < end and start < e for _, s, e in sure[i])]
-        for at in range(0, len(open_), 10_000):
-            part = open_[at:at + 10_000]
-            scores = network.scores([window(texts[i], start, end) for i, start, end in part])
-            for (i, start, end), score in zip(part, scores, strict=True):
-                if score >= network.threshold:
-                    found[i].append((LEARNED_KIND, start, end))
+        views = ((x, seen) for x in open_ for _, _, seen in windows(texts[x[0]], *x[1:]))
+        secret = set()  # a candidate counts by its highest score
+        for part in batched(views, 10_000):
+            scores = network.scores([seen for _, seen in part])
+            secret.update(x for (x, _), score in zip(part, scores, strict=True) if score >= network.threshold)
+        for i, start, end in sorted(secret):
+            found[i].append((LEARNED_KIND, start, end))
     order = (*PATTERN_KINDS, LEARNED_KIND).index
     return [(s, sorted(f, key=lambda x: (x[1], order(x[0])))) for s, f in zip(sure, found, strict=True)]
 

@@ -224,6 +224,9 @@ def test_recall_of_secrets_without_a_pattern():
     network = secret_scan.train_network([w for _, w in rows], np.array([label for label, _ in rows]))
     hits = lambda made: np.mean([bool(f) for _, f in secret_scan.find_secrets(made, network)])
     assert hits([f"{word(5)} {word(4)} {mixed(28)} {word(6)}" for _ in range(200)]) > 0.95
+    path = lambda: "/".join(word(9) for _ in range(8))
+    assert hits([f"see https://{word(9)}.org/{path()}/{mixed(32)} {word(6)}" for _ in range(200)]) > 0.95
+    assert hits([f"see https://{word(9)}.org/{path()}/{path()} {word(6)}" for _ in range(200)]) < 0.05
     assert hits([f"{word(5)} {word(4)} {word(9)}-{word(12)} {word(6)}" for _ in range(200)]) < 0.05
 
 
