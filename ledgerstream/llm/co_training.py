@@ -121,14 +121,19 @@ def co_train(text: np.ndarray, page: np.ndarray, quality: np.ndarray, rounds: in
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS) -> CoTrained | None:
-    """Co-train on up to ``documents`` rows of ``docs``, drawn by a hash of doc_id.
+    """Co-train on up to ``documents`` rows of ``docs`` without a judgement and half as many good and bad ones each.
 
-    ``labels`` (doc_id, quality) judges some of them. None if good or bad ones are missing.
+    ``labels`` (doc_id, quality) judges some of them. Each kind is drawn on its own, by
+    a hash of doc_id, so a few judged documents are found in a corpus of any size.
+    None if good or bad ones are missing.
     """
-    drawn = (docs.select("doc_id").join(labels.select("doc_id", "quality"), "doc_id", "left")
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents))
-    sample = docs.join(F.broadcast(drawn.where("doc_id is not null")), "doc_id")  # at most `documents` rows
-    rows = _seen(sample, F.when(F.col("quality").isin(0, 1), F.col("quality")).otherwise(-1)).limit(2 * documents)
+    judged = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
+    known = docs.select("doc_id").where("doc_id is not null").join(judged, "doc_id", "left")
+    kinds = ((F.col("quality") == 1, documents // 2), (F.col("quality") == 0, documents // 2),
+             (F.col("quality").isNull(), documents))
+    drawn = [known.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for kind, n in kinds]
+    sample = docs.join(F.broadcast(drawn[0].union(drawn[1]).union(drawn[2]).distinct()), "doc_id")  # 2 x documents rows
+    rows = _seen(sample, F.when(F.col("quality").isin(0, 1), F.col("quality")).otherwise(-1)).limit(4 * documents)
     rows = sorted(rows.collect(), key=lambda r: (zlib.crc32(str(r["key"]).encode()), r["key"]))
     if not rows:
         return None

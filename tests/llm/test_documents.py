@@ -129,6 +129,14 @@ def test_quality_on_held_out_documents(spark):
     assert line_labels.keep_good(docs, field).columns == docs.columns
 
 
+def test_few_judged_documents_in_a_large_corpus(spark):
+    docs, labels = _junk_and_prose(spark)
+    few = labels.where("doc_id < 40")
+    more = spark.range(1_000, 6_000).selectExpr(
+        "id", "'some words without a judgement'", "'en'", "'s1'", "30L", "null", "null")
+    assert co_training.learn_quality(docs.union(more), few, 40) is not None
+
+
 def test_near_copies_equal_brute_force(spark, docs):
     got = {r["doc_id"]: r for r in simhash_dedup.near_copies(docs).collect()}
     prints = {i: simhash_dedup.fingerprint(t) & (1 << 64) - 1 for i, t in enumerate(TEXTS)}
