@@ -2,8 +2,8 @@
 
 Each module holds one operator with a general interface (DataFrame in,
 DataFrame out). ``jobs`` applies the operators to the ``documents``, ``pages``
-and ``embeddings`` tables of a data folder. ``columns`` and ``components`` are
-shared helpers.
+and ``embeddings`` tables of a data folder. ``columns``, ``components`` and
+``words`` are shared helpers.
 
 - ``line_labels``: content or boilerplate per line, by a linear-chain CRF
 - ``simhash_dedup``: near copies by SimHash, joined on a binary trie
@@ -14,5 +14,8 @@ shared helpers.
 - ``warc``: WARC archives as a Spark data source
 - ``mixing``: sources mixed to target weights
 - ``co_training``: document quality from two classifiers that teach each other
+- ``hard_negatives``: rows of other labels that score just below an anchor's positives
+- ``phrases``: phrases that occur more often than chance, from FM-indexes per shard
+- ``token_counts``: token counts by counting byte-pair merges
 - ``packing``: documents packed into fixed-length token sequences
 """

@@ -2,7 +2,7 @@
 
 Every job takes ``(spark, data_dir)``, reads whole tables (``documents``,
 ``labels``, ``embeddings`` or ``pages``, each ``<table>.parquet``) and returns a
-row for every input row. The tokenizer is the public word BPE in the folder that
+row for every input row or, for phrases, a report on the whole table. The tokenizer is the public word BPE in the folder that
 the environment variable TOKENIZER_DIR names.
 """
 
@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.llm import (
-    co_training, line_labels, mixing, packing, personal_data, secret_scan, simhash_dedup, url_filter, vector_dedup, warc)
+    co_training, line_labels, mixing, packing, personal_data, phrases, secret_scan, simhash_dedup, token_counts,
+    url_filter, vector_dedup, warc)
 from ledgerstream.session import checkpoint_root
 from ledgerstream.sources.tables import table_path
 
@@ -97,3 +98,13 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality by its text, by its page's metadata and by both."""
     docs = _table(spark, data_dir, "documents")
     return co_training.score_documents(docs, co_training.learn_quality(docs, _table(spark, data_dir, "labels")))
+
+
+def corpus_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases that exceed chance most."""
+    return phrases.mine_phrases(_table(spark, data_dir, "documents"))
+
+
+def counted_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it has more than 2,048 tokens."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), tokenizer_path())

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from functools import lru_cache
@@ -29,18 +28,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledgerstream.llm.columns import durable, landed
+from ledgerstream.llm.words import plain_words, splits_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
 PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
 
-#: Texts of these characters alone: already in NFC, and one reading of letters, digits and space.
-_PLAIN = re.compile("[\\x01-\\x1b\\x20-\\x7fÀ-įı-ſЀ-ҁҊ-ӿ"
-                    "‐-‧€]*")
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
-
 
 class TextEncoder:
     """Token ids of texts under a ``tokenizers`` file, given as its JSON text.
@@ -57,12 +51,8 @@ class TextEncoder:
         self._whole = Tokenizer.from_str(definition)
         self._fast = None
         parts = json.loads(definition)
-        pre = (parts.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-        steps = [n["type"] for n in (parts.get("normalizer") or {}).get("normalizers", [])]
-        model = parts["model"]
-        if (steps == ["NFC", "Replace", "Lowercase"] and model.get("end_of_word_suffix") == "</w>"
-                and pre[0].get("pattern") == {"Regex": _SPLIT}):
-            self._fast = self._ranked(model["vocab"], {t["content"] for t in parts["added_tokens"]})
+        if splits_words(parts):
+            self._fast = self._ranked(parts["model"]["vocab"], {t["content"] for t in parts["added_tokens"]})
 
     @staticmethod
     def _ranked(vocab: dict[str, int], special: set[str]):
@@ -80,10 +70,8 @@ class TextEncoder:
                                  special_tokens={})
 
     def __call__(self, text: str) -> np.ndarray:
-        if self._fast and "<|" not in text and _PLAIN.fullmatch(text):
-            if not (words := _WORDS.findall(text.lower())):
-                return np.empty(0, "<u4")
-            return np.array(self._fast.encode_ordinary("\0".join(words) + "\0"), "<u4")
+        if self._fast and (words := plain_words(text)) is not None:
+            return np.array(self._fast.encode_ordinary("\0".join(words) + "\0") if words else [], "<u4")
         return np.array(self._whole.encode(text, add_special_tokens=False).ids, "<u4")
 
 

@@ -6,8 +6,9 @@ import hashlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerstream.llm import url_filter, vector_dedup, warc
+from ledgerstream.llm import hard_negatives, url_filter, vector_dedup, warc
 from ledgerstream.session import new_work_dir
 
 
@@ -65,3 +66,43 @@ def test_archives_round_trip(spark):
     revisits = warc.read_archives(spark, path).where("record_type = 'revisit'")
     assert [r["record_id"] for r in revisits.collect()] == ["<urn:page:3>"]
     assert warc.read_archives(spark, path, payload=False).where("payload is not null").count() == 0
+
+
+def _mined_by_hand(rows):
+    """All pairs of an anchor, sorted; one row for each id."""
+    out = []
+    for i, label, v in rows:
+        if i % 3:
+            continue
+        score = lambda w: sum(int(np.floor(256 * a)) * int(np.floor(256 * b)) for a, b in zip(v, w, strict=True))
+        others = sorted((-score(w), j, other) for j, other, w in rows if j != i)
+        for top, p, _ in [x for x in others if x[2] == label][:5]:
+            fit = [(j, s) for s, j, other in others if other != label and 50 * -top <= 100 * -s <= 95 * -top]
+            out += [(i, p, n + 1, j, -top, -s) for n, (j, s) in enumerate(fit[:3])]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("sizes", [(4_096, 16_384), (7, 11)])
+def test_hard_negatives_equal_brute_force(spark, sizes):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-4, 12, (120, 6)) / 8  # many ties
+    x[10] = 0  # its positives score 0, and so must its negatives
+    rows = [(i, i % 4, v.tolist()) for i, v in enumerate(x)]
+    odd = [(200, None, [1.0] * 6), (201, 1, None), (202, 1, [None] * 6), (203, 1, [float("inf")] * 6), (None, 1, [1.0] * 6),
+           (204, 1, [1.0]), (205, 1, []), rows[3], rows[3]]
+    table = spark.createDataFrame([(*r, "x") for r in rows + odd], "vec_id long, label int, embedding array<double>, score string")
+    mine = lambda t: hard_negatives.mine_negatives(t, F.col("vec_id") % 3 == 0, anchor_rows=sizes[0], block_rows=sizes[1])
+    assert sorted(map(tuple, mine(table).collect())) == _mined_by_hand(rows)
+    assert mine(table.limit(0)).count() == 0
+
+
+def test_scores_beyond_exact_doubles():
+    a, b = np.array([[2.0**40, 1.0]]), np.array([[2.0**20, 1.0], [2.0**40, 0.0], [-2.0**900, 0.0]])
+    assert hard_negatives.exact_scores(a, b).tolist() == [[2**60 + 1, 2**63 - 1, -2**63]]
+    assert [int(x) for x in hard_negatives.score_window(np.int64(2**63 - 1))] == [2**62, (2**63 - 1) * 95 // 100]
+
+
+def test_keys_sort_by_anchor_score_and_id():
+    rows = [(-1, 5, True, 3), (0, 9, True, 7), (0, 9, False, -2), (0, -2**63, True, 0), (2, 2**63 - 1, False, 2**63 - 1)]
+    keys = [hard_negatives.pack_key(*r) for r in rows]
+    assert sorted(keys) == keys and [hard_negatives.unpack_key(k) for k in keys] == rows
