@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from ledgerstream.llm.columns import map_columns
 
 SAMPLE_DOCUMENTS = 500
-SAMPLE_LINES = 32
+SAMPLE_LINES = 64
+WINDOW_LINES = 16
 MIN_CONTENT = 0.6
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -149,19 +150,28 @@ def _slope(field: LineField, x: np.ndarray, y: np.ndarray, real: np.ndarray, wei
     return np.concatenate([weights, moves.ravel()]) / real.sum()
 
 
+def drawn_lines(features: np.ndarray, lines: int = SAMPLE_LINES) -> np.ndarray:
+    """All lines of a text or, of one with more than ``lines``, windows drawn at random from all of it."""
+    if len(features) <= lines:
+        return features
+    windows = np.array_split(features, -(-len(features) // WINDOW_LINES))
+    drawn = np.random.default_rng(len(features)).choice(len(windows), max(1, lines // WINDOW_LINES), replace=False)
+    return np.concatenate([windows[i] for i in sorted(drawn)])
+
+
 def learn_field(docs: DataFrame, labels: DataFrame, documents: int = SAMPLE_DOCUMENTS,
                 lines: int = SAMPLE_LINES) -> LineField | None:
-    """Fit a field on up to ``documents`` good and as many bad documents, by their first ``lines`` lines.
+    """Fit a field on up to ``documents`` good and as many bad documents, by up to ``lines`` lines of each.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; others are passed over). The
-    sample is drawn by a hash of doc_id. None if good or bad ones are missing.
+    sample is drawn by a hash of doc_id, and lines from all parts of a text. None if good or bad ones are missing.
     """
     drawn = [labels.where(F.col("quality") == q).select("doc_id", "quality")
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(documents) for q in (0, 1)]
     judged = docs.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")  # 2 x documents rows
     rows = map_columns(
         judged.select("quality", "text"),
-        lambda quality, texts: [quality, [line_features(t)[0][:lines].ravel().tolist() for t in texts]],
+        lambda quality, texts: [quality, [drawn_lines(line_features(t)[0], lines).ravel().tolist() for t in texts]],
         "quality int, features array<double>").where(F.size("features") > 0).limit(2 * documents).collect()
     good = np.array([r["quality"] for r in rows])
     if not (good == 0).any() or not (good == 1).any():

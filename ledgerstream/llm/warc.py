@@ -16,6 +16,7 @@ import gzip
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
@@ -97,7 +98,7 @@ class WarcReader(DataSourceReader):
                  if f.is_file and f.base_name.endswith((".warc", ".warc.gz")) and f.base_name[0] not in "._"]
         groups, room = [], 0
         for f in sorted(files, key=lambda f: f.path):
-            if f.size > room:
+            if f.size > room or not groups:
                 groups.append(ArchiveFiles([]))
                 room = FILES_BYTES
             groups[-1].names.append(f.path)
@@ -192,7 +193,7 @@ def _record(row: dict) -> bytes:
     one_line = lambda v: " ".join(str(v).split())
     lines = [f"{h}: {one_line(row[c])}" for c, h in HEADERS.items() if row[c] is not None]
     lines += [f"WARC-Profile: {SAME_PAYLOAD}"] * revisit
-    lines += [f"WARC-Date: {row.get('date') or '1970-01-01T00:00:00Z'}",
+    lines += [f"WARC-Date: {datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}",
               "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     return "\r\n".join(["WARC/1.1", *lines, "", ""]).encode() + block + b"\r\n\r\n"
 
@@ -209,10 +210,12 @@ def write_pages(pages: DataFrame, path: str, least_bytes: int = 100) -> None:
 
     Of records with equal payloads of at least ``least_bytes`` the one with the least
     page_id is a response and the others revisit it; shorter ones are all responses.
+    Rows without a page_id are archived without a record id, repeated rows as often as
+    they occur, and an empty table gives archives without records.
     """
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     hashed = pages.select("page_id", "url", payload.alias("payload"), F.octet_length(payload).cast("long").alias("payload_length"),
-                          F.sha2(payload, 256).alias("payload_digest"))
+                          F.concat(F.lit("sha256:"), F.sha2(payload, 256)).alias("payload_digest"))
     often = durable(hashed.where(F.col("payload_length") >= least_bytes).groupBy("payload_digest")
                     .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     name = lambda c: F.concat(F.lit("<urn:page:"), c.cast("string"), F.lit(">"))
@@ -236,5 +239,5 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
     return read_archives(spark, path).select(
         number("record_id").alias("page_id"),
         F.coalesce(F.octet_length("payload"), F.col("payload_length")).cast("long").alias("payload_bytes"),
-        F.coalesce(F.sha2("payload", 256), F.col("payload_digest")).alias("payload_digest"),
+        F.coalesce(F.sha2("payload", 256), F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type", number("refers_to").alias("refers_to"))

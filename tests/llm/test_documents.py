@@ -129,6 +129,20 @@ def test_quality_on_held_out_documents(spark):
     assert line_labels.keep_good(docs, field).columns == docs.columns
 
 
+def test_junk_late_in_a_text_is_learned(spark):
+    """Invented pages: forty lines of prose each, which every third page follows up with junk."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdeilnorst", k=rng.randrange(2, 9)))
+    line = lambda: " ".join(word() for _ in range(12)) + "."
+    junk = lambda: " | ".join(word().upper() for _ in range(12)) + " >>"
+    rows = [(i, "\n".join([line() for _ in range(40)] + [junk() for _ in range(160 * (i % 3 == 0))])) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 > 0)) for i in range(0, 150, 2)], "doc_id long, quality int")
+    field = line_labels.learn_field(docs, labels)
+    kept = {r["doc_id"]: r["kept"] for r in line_labels.judge_documents(docs, field).collect()}
+    assert [kept[i] for i in range(1, 150, 2)] == [i % 3 > 0 for i in range(1, 150, 2)]
+
+
 def test_few_judged_documents_in_a_large_corpus(spark):
     docs, labels = _junk_and_prose(spark)
     few = labels.where("doc_id < 40")

@@ -106,3 +106,16 @@ def test_keys_sort_by_anchor_score_and_id():
     rows = [(-1, 5, True, 3), (0, 9, True, 7), (0, 9, False, -2), (0, -2**63, True, 0), (2, 2**63 - 1, False, 2**63 - 1)]
     keys = [hard_negatives.pack_key(*r) for r in rows]
     assert sorted(keys) == keys and [hard_negatives.unpack_key(k) for k in keys] == rows
+
+
+def test_archives_without_records(spark):
+    schema = "page_id long, url string, html string, payload string"
+    path = f"{new_work_dir(spark, 'archives')}/pages"
+    warc.write_pages(spark.createDataFrame([], schema), path)
+    assert warc.archived_pages(spark, path).count() == 0
+    with open(f"{path}/0-empty.warc.gz", "wb"):
+        pass
+    warc.write_pages(spark.createDataFrame([(1, None, "x" * 3_000_000, None), (None, "u", "y", None)], schema), path)
+    assert sorted((r["page_id"] or 0, r["payload_bytes"]) for r in warc.archived_pages(spark, path).collect()) == [(0, 1), (1, 3_000_000)]
+    digests = {r["payload_digest"] for r in warc.read_archives(spark, path).collect()}
+    assert digests == {"sha256:" + hashlib.sha256(d).hexdigest() for d in (b"x" * 3_000_000, b"y")}
