@@ -15,24 +15,28 @@ built-in functions, so decoding stays inside whole-stage code generation:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_END = uuid.uuid4().hex
+
 
 def parse(value: Column) -> Column:
-    """Parse JSON text into a VARIANT array of its value and a 0; NULL when it is not valid JSON.
+    """Parse JSON text into a VARIANT array of its value and an end mark; NULL when it is not valid JSON.
 
     The parser stops at the end of the first value and accepts anything after it.
-    Inside an array that goes on, trailing text breaks the array or moves the 0,
-    which ``document`` checks.
+    Inside an array that goes on, trailing text breaks the array or moves the mark,
+    which ``document`` checks. The mark is random, so no text can bring its own.
     """
-    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(",0]")))
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{_END}"]')))
 
 
 def document(parsed: Column) -> Column:
     """The VARIANT of a text parsed by ``parse``; NULL when more than one value was in it."""
     item = lambda i, kind: F.try_variant_get(parsed, f"$[{i}]", kind)
-    return F.when((item(1, "int") == 0) & item(2, "variant").isNull(), item(0, "variant"))
+    return F.when((item(1, "string") == _END) & item(2, "variant").isNull(), item(0, "variant"))
 
 
 def field(variant: Column, name: str) -> Column:

@@ -6,7 +6,8 @@ time of the last-arrived transfer (``last_ms``, which moves back when a late
 transfer arrives last) and the greatest transfer time (``max_ms``); both are
 floored at the epoch. ``balance_time`` is ``last_ms`` as ISO-8601 UTC text.
 
-Everything is 64-bit. ``ledgerstream.operators.fold32`` has the exact 32-bit
+Everything is 64-bit; a balance that would pass the greatest 64-bit value stays
+there. ``ledgerstream.operators.fold32`` has the exact 32-bit
 variant with silent overflow.
 """
 
@@ -17,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstream.functions import floor_at_zero, iso_millis
+from ledgerstream.functions import floor_at_zero, iso_millis, magnitude, sum_capped
 from ledgerstream.operators.running import running_state
 
 BALANCE_COLUMNS = ["name", "txn_count", "balance", "last_ms", "max_ms", "balance_time"]
@@ -34,7 +35,7 @@ def balance_table(tx: DataFrame, order: Sequence[str], key: str = "name",
     last = F.max_by(F.col(time), F.struct(*order))
     agg = tx.groupBy(key).agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum(F.abs(F.col(amount))).alias("balance"),
+        sum_capped(magnitude(F.col(amount))).alias("balance"),
         floor_at_zero(last).alias("last_ms"),
         floor_at_zero(F.max(time)).alias("max_ms"))
     return agg.select(F.col(key).alias("name"), "txn_count",
@@ -51,8 +52,9 @@ def with_running_balance(tx: DataFrame, order: Sequence[str], chunk: Column,
 
     Adds ``txn_count`` (the 1-based arrival position, also written to
     ``seq_col`` when given), ``balance``, ``last_ms``, ``max_ms``,
-    ``balance_time`` and the helper columns ``prev_time`` and
-    ``max_time_before`` (raw times, NULL for a customer's first transfer).
+    ``balance_time`` and the helper columns ``gross_before`` (the balance just
+    before), ``prev_time`` and ``max_time_before`` (raw times, NULL for a
+    customer's first transfer).
     ``carried`` is the state to continue from (see ``operators.running``).
     """
     state = running_state(tx, key, order, chunk, amount, time, dedupe_on, carried)

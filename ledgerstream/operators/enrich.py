@@ -27,7 +27,7 @@ def prior_from_running(running: DataFrame) -> DataFrame:
     """State after the previous transfer, from ``with_running_balance`` rows."""
     return (running.where(F.col("txn_count") > 1)
             .withColumn("last_count", F.col("txn_count") - 1)
-            .withColumn("last_balance", F.col("balance") - F.abs(F.col("amount")))
+            .withColumn("last_balance", F.col("gross_before"))
             .withColumn("last_time", iso_millis(floor_at_zero(F.col("prev_time")))))
 
 

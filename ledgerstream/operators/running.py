@@ -34,6 +34,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerstream.functions import add_capped, magnitude, sum_capped
+
 CHUNK = "_chunk"
 BEFORE_ALL = -2**63  # the chunk that holds carried totals
 TOTALS = ["count", "gross", "max_time", "last_time"]
@@ -58,7 +60,8 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     Added columns:
 
     - ``position``: 1-based position of the row within its key, in ``order``;
-    - ``gross``: sum of ``abs(amount)`` over the key's rows up to this one;
+    - ``gross``: sum of ``abs(amount)`` over the key's rows up to this one, and
+      ``gross_before`` without it; both stop at the greatest 64-bit value;
     - ``max_time``: greatest raw ``time`` up to and including this row;
     - ``max_time_before``: greatest raw ``time`` of earlier rows (NULL first);
     - ``prev_time``: raw ``time`` of the previous row (NULL first).
@@ -74,10 +77,10 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     if dedupe_on:
         # Copies share (key, chunk): remove them inside the one exchange.
         rows = rows.repartition(key, CHUNK).dropDuplicates([key, CHUNK, *dedupe_on])
-    absamt = F.abs(F.col(amount))
+    absamt = magnitude(F.col(amount))
     stats = rows.groupBy(key, CHUNK).agg(
         F.count(F.lit(1)).alias("_n"),
-        F.sum(absamt).alias("_g"),
+        sum_capped(absamt).alias("_g"),
         F.max(time).alias("_mt"),
         F.max_by(F.col(time), F.struct(*order)).alias("_lt"))
     if carried is not None:
@@ -89,16 +92,19 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
     prefix = stats.select(
         key, CHUNK,
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n0"),
-        F.coalesce(F.sum("_g").over(earlier), F.lit(0)).alias("_g0"),
+        F.when(F.row_number().over(by_chunk) == 1, 0).otherwise(sum_capped(F.col("_g"), earlier)).alias("_g0"),
         F.max("_mt").over(earlier).alias("_m0"),
         F.lag("_lt").over(by_chunk).alias("_l0"))
     in_chunk = Window.partitionBy(key, CHUNK).orderBy(*order)
+    first = F.row_number().over(in_chunk) == 1
     upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
     joined = rows.join(prefix, [key, CHUNK])
     return (joined
             .withColumn("position", F.col("_n0") + F.row_number().over(in_chunk))
-            .withColumn("gross", F.col("_g0") + F.sum(absamt).over(upto))
+            .withColumn("gross_before", F.when(first, F.col("_g0")).otherwise(
+                add_capped(F.col("_g0"), sum_capped(absamt, before))))
+            .withColumn("gross", add_capped(F.col("gross_before"), absamt))
             .withColumn("max_time", F.greatest(F.col("_m0"), F.max(time).over(upto)))
             .withColumn("max_time_before",
                         F.greatest(F.col("_m0"), F.max(time).over(before)))
@@ -110,10 +116,10 @@ def closing_totals(df: DataFrame, key: str, order: Sequence[str], carried: DataF
                    amount: str = "amount", time: str = "time") -> DataFrame:
     """The state of every key of ``carried`` and ``df`` after the last row of ``df``."""
     new = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("count"), F.sum(F.abs(F.col(amount))).alias("gross"),
+        F.count(F.lit(1)).alias("count"), sum_capped(magnitude(F.col(amount))).alias("gross"),
         F.max(time).alias("max_time"), F.max_by(F.col(time), F.struct(*order)).alias("last_time"))
     both = (new.withColumn("_new", F.lit(1))
             .unionByName(carried.select(key, *TOTALS).withColumn("_new", F.lit(0))))
     return both.groupBy(key).agg(
-        F.sum("count").alias("count"), F.sum("gross").alias("gross"),
+        F.sum("count").alias("count"), sum_capped(F.col("gross")).alias("gross"),
         F.max("max_time").alias("max_time"), F.max_by("last_time", "_new").alias("last_time"))

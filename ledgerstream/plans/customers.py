@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerstream.functions import floor_at_zero
+from ledgerstream.functions import add_capped, floor_at_zero, magnitude, sum_capped
 from ledgerstream.operators import decode as D
 from ledgerstream.plans.published import keyed_balance_records
 from ledgerstream.plans.transfers import ARRIVAL, decoded
@@ -41,11 +41,11 @@ def consolidated_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     last = F.max(F.struct(*ARRIVAL, "time"))
     names = decoded(tables.read_transfer_log(spark, data_dir)).groupBy("name").agg(
-        F.count("*").alias("n"), F.sum(F.abs("amount")).alias("gross"), last.alias("last"))
+        F.count("*").alias("n"), sum_capped(magnitude(F.col("amount"))).alias("gross"), last.alias("last"))
     return (names.withColumn("customer", customer_of("name")).groupBy("customer")
             .agg(F.count("*").alias("spellings"),
                  F.min(F.struct(-F.col("n"), "name"))["name"].alias("main_name"),
-                 F.sum("n").alias("txn_count"), F.sum("gross").alias("balance"),
+                 F.sum("n").alias("txn_count"), sum_capped(F.col("gross")).alias("balance"),
                  floor_at_zero(F.max("last")["time"]).alias("last_ms")))
 
 
@@ -61,7 +61,7 @@ def recover_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     # The join is by name, where Spark splits a hot customer's rows; the sums start before the next shuffle.
     since = (decoded(tables.read_transfer_log(spark, data_dir)).join(saved, "name", "left")
              .where(F.col("saved").isNull() | (F.col("ts") >= F.col("saved.timestamp")))
-             .groupBy("name").agg(F.count("*").alias("added"), F.sum(F.abs("amount")).alias("gross"),
+             .groupBy("name").agg(F.count("*").alias("added"), sum_capped(magnitude(F.col("amount"))).alias("gross"),
                                   F.max_by("time", F.struct(*ARRIVAL)).alias("last")))
     kept = saved.where("NOT saved.deleted").select("name", "saved.count", "saved.balance", "saved.time_ms")
     zero = F.lit(0).cast("bigint")
@@ -69,5 +69,5 @@ def recover_balances(spark: SparkSession, data_dir: str) -> DataFrame:
         "name", F.coalesce("added", zero).alias("added"),
         (F.coalesce("count", zero) + F.coalesce("added", zero)).alias("txn_count"),
         F.when(F.col("added").isNull(), F.col("balance"))
-        .otherwise(F.abs(F.coalesce("balance", zero)) + F.col("gross")).alias("balance"),
+        .otherwise(add_capped(magnitude(F.coalesce("balance", zero)), F.col("gross"))).alias("balance"),
         F.when(F.col("added").isNull(), F.col("time_ms")).otherwise(floor_at_zero(F.col("last"))).alias("last_ms"))

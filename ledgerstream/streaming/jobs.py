@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerstream.functions import floor_at_zero, iso_millis
+from ledgerstream.functions import floor_at_zero, iso_millis, magnitude, sum_capped
 from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
 from ledgerstream.operators.running import closing_totals, second_chunks
@@ -82,7 +82,7 @@ def balance_updates(valid: DataFrame) -> DataFrame:
     last = F.max_by(F.col("time"), F.struct(*ARRIVAL))
     agg = valid.groupBy("name").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.sum(F.abs(F.col("amount"))).alias("balance"),
+        sum_capped(magnitude(F.col("amount"))).alias("balance"),
         floor_at_zero(last).alias("last_ms"),
         floor_at_zero(F.max("time")).alias("max_ms"))
     return agg.withColumn("balance_time", iso_millis(F.col("last_ms")))

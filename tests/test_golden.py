@@ -182,6 +182,9 @@ IRREGULAR = [
     ('{"Name":"ana","time":1000}', D.REASON_NO_AMOUNT, None, None, None),
     ('{"Name":"ana","amount":7}', D.REASON_NO_TIME, None, None, None),
     ('{"Name":', D.REASON_NOT_JSON, None, None, None),
+    ('{"Name":"ana","amount":7,"time":1000} junk', D.REASON_NOT_JSON, None, None, None),
+    ('{"Name":"ana","amount":7,"time":1000},0] junk', D.REASON_NOT_JSON, None, None, None),
+    ('{"Name":"ana","amount":7,"time":1000},"x"] junk', D.REASON_NOT_JSON, None, None, None),
     ('[1]', D.REASON_NOT_OBJECT, None, None, None),
     ('null', D.REASON_NOT_OBJECT, None, None, None),
     ('', D.REASON_EMPTY, None, None, None),
@@ -200,6 +203,22 @@ def test_irregular_json(spark):
             assert (row.name, row.amount, row.time) == (name, amount, time), (i, row)
 
 
+def test_extreme_amounts_cap_the_balance(spark):
+    most = 2**63 - 1
+    rows = [(0, "ana", 5, 1), (1, "ana", -2**63, 2), (2, "ana", 7, 3), (3, "bo", 9 * 10**18, 4), (4, "bo", 9 * 10**18, 5),
+            (5, "bo", 1, 6), (6, "cy", 3, 7)]
+    tx = transfers(spark, rows)
+    table = {r.name: (r.txn_count, r.balance) for r in B.balance_table(tx, ARRIVAL).collect()}
+    assert table == {"ana": (3, most), "bo": (3, most), "cy": (1, 3)}
+    for chunk_ms in (1000, 3_600_000):
+        run = B.with_running_balance(tx, ARRIVAL, second_chunks("ts", chunk_ms))
+        got = {r.src_offset: (r.gross_before, r.balance) for r in run.collect()}
+        assert got == {0: (0, 5), 1: (5, most), 2: (most, most), 3: (0, 9 * 10**18), 4: (9 * 10**18, most),
+                       5: (most, most), 6: (0, 3)}
+        assert {r.src_offset: r.last_balance for r in E.prior_from_running(run).collect()} == {
+            1: 5, 2: most, 4: 9 * 10**18, 5: most}
+
+
 def test_changelog_deletes(spark):
     # offset, key, value: a NULL value deletes the key; made-up log.
     rows = [(0, "ana", "v1"), (1, "bo", "v1"), (2, "ana", "v2"), (3, "bo", None),

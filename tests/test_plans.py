@@ -28,7 +28,7 @@ def test_json_is_parsed_once_per_scan(spark, sf0001):
 
 def test_balance_table_pre_aggregates_before_shuffle(spark, sf0001):
     plan = plan_of(transfers.balance_table(spark, sf0001))
-    assert "partial_count" in plan and "partial_sum" in plan and "partial_max_by" in plan
+    assert "partial_count" in plan and "partial_try_sum" in plan and "partial_max_by" in plan
 
 
 def test_row_window_is_keyed_by_name_and_chunk(spark, sf0001):
