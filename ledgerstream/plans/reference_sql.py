@@ -392,3 +392,15 @@ FROM (SELECT *, sum(abs(amount)) OVER (PARTITION BY name ORDER BY seq) - abs(amo
       FROM ({DECODED_TRANSFERS_SQL}))
 WHERE seq > 10 AND CAST(abs(amount) AS HUGEINT) * (seq - 1) > 10 * before
 """
+
+OVERDRAFT_COVER_SQL = f"""
+WITH sums AS (
+  SELECT *, sum(CAST(amount AS HUGEINT)) OVER (PARTITION BY name ORDER BY seq) AS total FROM ({DECODED_TRANSFERS_SQL})),
+covers AS (
+  SELECT *, greatest(0, -min(total) OVER (PARTITION BY name ORDER BY seq)) AS total_cover FROM sums),
+steps AS (
+  SELECT *, coalesce(lag(total_cover) OVER (PARTITION BY name ORDER BY seq), 0) AS covered FROM covers)
+SELECT src_partition, src_offset, name, amount, CAST(total - amount + covered AS DECIMAL(38,0)) AS funds,
+       CAST(total_cover - covered AS DECIMAL(38,0)) AS cover, CAST(total_cover AS DECIMAL(38,0)) AS total_cover
+FROM steps WHERE total_cover > covered
+"""

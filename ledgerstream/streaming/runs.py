@@ -19,9 +19,12 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.changelog import TABLE_COLUMNS, compact
 from ledgerstream.operators.encode import publish_records
+from ledgerstream.operators.fold import Fields, Step
+from ledgerstream.plans import accounts
 from ledgerstream.session import new_work_dir, use_disk_backed_state
 from ledgerstream.sources import replay, tables
 from ledgerstream.streaming import jobs as J
+from ledgerstream.streaming.folding import fold_stream
 from ledgerstream.streaming.keyed_table import KeyedTable
 
 BATCH_RECORDS = 5000
@@ -114,6 +117,25 @@ def alert_unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return _balance_output(spark, data_dir, "alert_unusual_transfers", unusual_transfers)
 
 
+def start_withdrawals(spark: SparkSession, work: str, init: Callable[[], Fields] = accounts.no_decision,
+                      step: Step = accounts.refuse_uncovered) -> list[StreamingQuery]:
+    """Fold the transfers of a work folder with the caller's start state and step, and write the
+    state after every withdrawal to ``decisions``; invalid records go to ``quarantine``."""
+    parsed = J.parsed_stream(_stream(spark, work))
+    decided = fold_stream(J.valid_rows(parsed), "name", J.ARRIVAL, init, step, accounts.DECISION,
+                          ["src_partition", "src_offset", "amount"]).where("amount < 0")
+    return [J.start_files(decided, f"{work}/decisions", f"{work}/checkpoints/decisions"),
+            J.start_files(J.quarantine_rows(parsed), f"{work}/quarantine", f"{work}/checkpoints/quarantine")]
+
+
+def authorize_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every withdrawal as it arrives: paid if the customer's funds cover it, else refused."""
+    work = stage(spark, data_dir, tables.TRANSFER_LOG, "authorize_withdrawals")
+    _drain(*start_withdrawals(spark, work))
+    return spark.read.parquet(f"{work}/decisions").select(
+        "src_partition", "src_offset", "name", "amount", F.col("before").alias("funds"), "paid")
+
+
 def stream_balance_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coalesced updates (one per changed customer per batch); returns the
     last update of every customer."""
