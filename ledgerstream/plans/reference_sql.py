@@ -404,3 +404,29 @@ SELECT src_partition, src_offset, name, amount, CAST(total - amount + covered AS
        CAST(total_cover - covered AS DECIMAL(38,0)) AS cover, CAST(total_cover AS DECIMAL(38,0)) AS total_cover
 FROM steps WHERE total_cover > covered
 """
+
+TWO_FEED_ENRICHMENT_SQL = f"""
+SELECT feed, src_partition, src_offset, name, amount, time, last_count, last_balance, greatest(last_time, 0) AS last_ms
+FROM (SELECT *, count(*) OVER w - 1 AS last_count, CAST(sum(abs(amount)) OVER w - abs(amount) AS BIGINT) AS last_balance,
+             lag(time) OVER (PARTITION BY name ORDER BY ts, feed, src_partition, src_offset) AS last_time
+      FROM (SELECT 'transfer_log' AS feed, src_partition, src_offset, ts, name, amount, time FROM ({DECODED_TRANSFERS_SQL})
+            UNION ALL
+            SELECT DISTINCT 'transfer_rows', partition, "offset", timestamp, name, amount, time FROM transfer_rows)
+      WINDOW w AS (PARTITION BY name ORDER BY ts, feed, src_partition, src_offset))
+WHERE last_count > 0
+"""
+
+LANDED_OFFSETS_SQL = """
+WITH landed AS (
+  SELECT 'transfer_log' AS log, partition, "offset" AS o FROM transfer_log
+  UNION ALL SELECT 'transfer_rows', partition, "offset" FROM transfer_rows
+  UNION ALL SELECT 'balance_log', partition, "offset" FROM balance_log),
+every AS (
+  SELECT log, partition, unnest(range(size)) AS o
+  FROM (SELECT log, partition, max(o) + 1 AS size FROM landed GROUP BY log, partition)),
+counted AS (
+  SELECT e.log, e.partition, e.o, count(l.o) AS copies FROM every e LEFT JOIN landed l USING (log, partition, o) GROUP BY ALL)
+SELECT log, partition, min(o) AS first_offset, max(o) AS last_offset, copies
+FROM (SELECT *, o - row_number() OVER (PARTITION BY log, partition, copies ORDER BY o) AS run FROM counted)
+GROUP BY log, partition, copies, run
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from ledgerstream.operators import balance as B
 from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.operators.fold32 import fold32
+from ledgerstream.operators.offsets import offset_runs, with_gaps
 from ledgerstream.operators.running import second_chunks
 from ledgerstream.plans.typed import typed_transfers
 from ledgerstream.plans.transfers import ARRIVAL, POSITION, decoded, materialized
@@ -86,3 +89,11 @@ def double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     return (tx.join(first, "value").where(F.struct(*ARRIVAL) > F.col("first"))
             .select(*POSITION, "name", "amount", F.col("first.src_partition").alias("first_partition"),
                     F.col("first.src_offset").alias("first_offset")))
+
+
+def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offset ranges of every log partition by how often they have landed: 0 times means lost."""
+    positions = [tables.read_table(spark, data_dir, log).select(F.lit(log).alias("log"), "partition", "offset")
+                 for log in (tables.TRANSFER_LOG, tables.TRANSFER_ROWS, tables.BALANCE_LOG)]
+    by = ["log", "partition"]
+    return with_gaps(offset_runs(reduce(DataFrame.unionByName, positions), by), by)

@@ -38,6 +38,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself."""
+    fs, p = _hadoop_fs(spark, path)
+    fs.delete(p, True)
+
+
 def file_order(name: str) -> tuple[int, int]:
     """Task number and file number of a Parquet part file, as numbers.
 

@@ -54,19 +54,20 @@ def valid_rows(parsed: DataFrame, keep_value: bool = False) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*cols, *(["value"] if keep_value else []))
 
 
-def balance_writer(totals_root: str, write: BatchWriter, key: str = "name") -> BatchWriter:
+def balance_writer(totals_root: str, write: BatchWriter, key: str = "name",
+                   order: Sequence[str] = ARRIVAL) -> BatchWriter:
     """A batch function that hands valid transfers with their running balance to ``write``.
 
     Each batch goes through the same chunked scan as the batch jobs, so a hot
     customer is spread over many tasks, and continues from the customers' totals
-    after the batch before, kept in ``totals_root``.
+    after the batch before, kept in ``totals_root``. ``order`` begins with ``ts``.
     """
     totals = totals_table(totals_root, key)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         carried = totals.read(batch.sparkSession, batch, below=batch_id)
-        write(B.with_running_balance(batch, ARRIVAL, second_chunks("ts"), key, carried=carried), batch_id)
-        totals.write(closing_totals(batch, key, ARRIVAL, carried), batch_id)
+        write(B.with_running_balance(batch, order, second_chunks("ts"), key, carried=carried), batch_id)
+        totals.write(closing_totals(batch, key, order, carried), batch_id)
 
     return run
 
