@@ -1,135 +1,69 @@
 """Stream-stream as-of join of transfers to a published balance changelog.
 
-Each transfer is matched with the last published record of its name
-appended at or before the transfer's own append time, however far apart the
-two streams are in their processing. Both streams are unioned and keyed by
-name, and a ``applyInPandasWithState`` function with an event-time timeout
-resolves a transfer only once the global watermark (the minimum of the two
-streams' watermarks) has passed its append time: by then every published
-record at or before it has arrived. Per name the state holds the last
-published record older than the watermark, the newer published records, and
-the transfers still waiting; it stays small as the watermark advances.
+Each transfer is matched with the last published record of its name appended at or
+before the transfer's own append time, however far apart the two streams are in their
+processing. A progress frontier over all partitions of both logs holds records back
+until no earlier one can come; what it hands on goes through the same carried scan as
+the batch join, which starts from each name's last published record. So a hot customer
+spreads over many tasks, and the state is one record per name.
 
-Ties on append time put the published record first ("at or before").
-A transfer is dropped when no published record precedes it or when the one
-that does is a deletion (NULL value). Each transfer is emitted once. The
-per-batch work is vectorised (sorted times and ``searchsorted``).
+Ties on append time put the published record first. A transfer is dropped when no
+published record precedes it or when the one that does is a deletion (NULL value).
 """
 
 from __future__ import annotations
 
-import json
-import sys
-from collections.abc import Iterator, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from ledgerstream.operators.changelog import compact
+from ledgerstream.operators.decode import log_position
+from ledgerstream.operators.enrich import asof_published
+from ledgerstream.streaming import jobs as J
+from ledgerstream.streaming.feeds import TRANSFER, raw_transfers
+from ledgerstream.streaming.frontier import Frontier
+from ledgerstream.streaming.keyed_table import KeyedTable
 
-OUTPUT_SCHEMA = ("src_partition INT, src_offset BIGINT, name STRING, amount BIGINT, time BIGINT, "
-                 "published_partition INT, published_offset BIGINT, published_value STRING")
-STATE_SCHEMA = "base STRING, published STRING, waiting STRING"
+OUTPUT = ["src_partition", "src_offset", "name", "amount", "time",
+          "published_partition", "published_offset", "published_value"]
+TRANSFERS, PUBLISHED = "transfers", "published"
 
-# Append times rise within a log partition and each partition has a watermark of
-# its own, so the delay covers no disorder between partitions.
-ASOF_DELAY = "10 seconds"
-END_OF_LOG = -1
 
+def _in_transfer_form(published: DataFrame) -> DataFrame:
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    return log_position(published).select(
+        *TRANSFER[:3], F.col("key").alias("name"), none("bigint", "amount"), none("bigint", "time"), "value",
+        none("string", "reason"))
 
-def watermark_by_partition(log: DataFrame, partitions: Sequence[int], delay: str = ASOF_DELAY) -> DataFrame:
-    """A log stream whose event time waits for the slowest of ``partitions``.
-
-    Spark advances to the least of several watermarks, so each partition gets its
-    own. A control record with partition ``END_OF_LOG`` counts for all of them.
-    """
-    parts = [log.where(F.col("partition").isin(p, END_OF_LOG)).withWatermark("timestamp", delay)
-             for p in partitions]
-    return reduce(DataFrame.unionByName, parts)
 
+def start_asof_join(transfers: DataFrame, published: DataFrame, partitions: Mapping[str, Sequence[int]], work: str,
+                    write: J.BatchWriter, trigger: dict | None = None) -> StreamingQuery:
+    """Join two log streams, the raw transfers and the published balances; ``write`` gets the ``OUTPUT`` rows.
 
-def _asof_step(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    name = key[0]
-    if state.exists:
-        base_s, pub_s, wait_s = state.get
-        base = json.loads(base_s)
-        published = pd.DataFrame(json.loads(pub_s), columns=["t", "p", "o", "v"])
-        waiting = pd.DataFrame(json.loads(wait_s), columns=["t", "sp", "so", "amount", "time"])
-    else:
-        base = None
-        published = pd.DataFrame(columns=["t", "p", "o", "v"])
-        waiting = pd.DataFrame(columns=["t", "sp", "so", "amount", "time"])
-    if not state.hasTimedOut:
-        new = [b for b in batches if not b.empty]
-        if new:
-            rows = pd.concat(new, ignore_index=True)
-            pubs = rows[rows["side"] == 0][["t", "p", "o", "v"]]
-            txs = rows[rows["side"] == 1][["t", "sp", "so", "amount", "time"]]
-            published = pd.concat([published, pubs], ignore_index=True)
-            waiting = pd.concat([waiting, txs], ignore_index=True)
-    watermark = state.getCurrentWatermarkMs()
-    published = published.sort_values(["t", "p", "o"], kind="stable").reset_index(drop=True)
-    times = published["t"].to_numpy(dtype=np.int64)
-    ready_mask = waiting["t"].to_numpy(dtype=np.int64) < watermark
-    ready = waiting[ready_mask]
-    waiting = waiting[~ready_mask]
-    if len(ready):
-        idx = np.searchsorted(times, ready["t"].to_numpy(dtype=np.int64), side="right") - 1
-        hit_p = np.where(idx >= 0, published["p"].to_numpy()[np.maximum(idx, 0)] if len(times) else 0,
-                         base[1] if base else 0)
-        hit_o = np.where(idx >= 0, published["o"].to_numpy()[np.maximum(idx, 0)] if len(times) else 0,
-                         base[2] if base else 0)
-        vs = published["v"].to_numpy(dtype=object)
-        hit_v = [vs[i] if i >= 0 else (base[3] if base else None) for i in idx]
-        found = np.array([(i >= 0) or (base is not None) for i in idx], dtype=bool)
-        has_value = np.array([isinstance(v, str) for v in hit_v], dtype=bool)
-        keep = found & has_value
-        if keep.any():
-            out = pd.DataFrame({
-                "src_partition": ready["sp"].to_numpy()[keep].astype("int32"),
-                "src_offset": ready["so"].to_numpy()[keep].astype("int64"),
-                "name": name,
-                "amount": ready["amount"].to_numpy()[keep].astype("int64"),
-                "time": ready["time"].to_numpy()[keep].astype("int64"),
-                "published_partition": hit_p[keep].astype("int32"),
-                "published_offset": hit_o[keep].astype("int64"),
-                "published_value": [v for v, k in zip(hit_v, keep) if k]})
-            yield out
-    settled = int(np.searchsorted(times, watermark, side="left"))
-    if settled > 0:
-        r = published.iloc[settled - 1]
-        base = [int(r.t), int(r.p), int(r.o), r.v if isinstance(r.v, str) else None]
-    published = published.iloc[settled:]
-    state.update((json.dumps(base),
-                  json.dumps([[int(a), int(b), int(c), d if isinstance(d, str) else None]
-                              for a, b, c, d in published.itertuples(index=False)]),
-                  json.dumps([[int(x) for x in w] for w in waiting.itertuples(index=False)])))
-    if len(waiting):
-        state.setTimeoutTimestamp(int(waiting["t"].min()))
+    ``partitions`` lists the log partitions of ``TRANSFERS`` and of ``PUBLISHED``. State
+    is kept in ``work``. Undecodable transfers and records without a key are left out.
+    """
+    frontier = Frontier(f"{work}/frontier", partitions)
+    latest = KeyedTable(f"{work}/latest", "key", "key STRING, value STRING, partition INT, offset BIGINT, timestamp TIMESTAMP")
+    merge = J.merge_writer(latest, compact)
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        _, ready = frontier.advance(batch, batch_id)
+        ready = ready.where("reason is null and name is not null").persist()
+        try:
+            new = ready.where(F.col("feed") == PUBLISHED).select(
+                F.col("name").alias("key"), "value", F.col("src_partition").alias("partition"),
+                F.col("src_offset").alias("offset"), F.col("ts").alias("timestamp"))
+            tx = ready.where(F.col("feed") == TRANSFERS)
+            known = latest.read(batch.sparkSession, tx.withColumnRenamed("name", "key"), below=batch_id)
+            write(asof_published(tx, known.unionByName(new)).select(*OUTPUT), batch_id)
+            merge(new, batch_id)
+        finally:
+            ready.unpersist()
 
-def asof_join_streams(transfers: DataFrame, published: DataFrame) -> DataFrame:
-    """Join a stream of decoded transfers (``src_partition, src_offset, ts,
-    name, amount, time``) to a stream of published records (``partition,
-    offset, timestamp, key, value``, NULL keys removed). Both must carry an
-    event-time watermark on their append time."""
-    left = transfers.select(
-        F.col("name"), F.unix_millis("ts").alias("t"), F.lit(1).alias("side"),
-        F.col("src_partition").alias("sp"), F.col("src_offset").alias("so"),
-        "amount", "time", F.lit(None).cast("int").alias("p"),
-        F.lit(None).cast("bigint").alias("o"), F.lit(None).cast("string").alias("v"),
-        F.col("ts").alias("event_time"))
-    right = published.select(
-        F.col("key").alias("name"), F.unix_millis("timestamp").alias("t"), F.lit(0).alias("side"),
-        F.lit(None).cast("int").alias("sp"), F.lit(None).cast("bigint").alias("so"),
-        F.lit(None).cast("bigint").alias("amount"), F.lit(None).cast("bigint").alias("time"),
-        F.col("partition").alias("p"), F.col("offset").alias("o"), F.col("value").alias("v"),
-        F.col("timestamp").alias("event_time"))
-    both = left.unionByName(right)
-    return both.groupBy("name").applyInPandasWithState(
-        _asof_step, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+    both = raw_transfers(transfers).withColumn("feed", F.lit(TRANSFERS)).unionByName(
+        _in_transfer_form(published).withColumn("feed", F.lit(PUBLISHED)))
+    return J.start_batches(both, run, f"{work}/checkpoint", trigger=trigger)

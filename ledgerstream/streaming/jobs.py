@@ -11,9 +11,11 @@ from saved progress after a stop or crash:
   write new versions of a table's buckets derived from those before the batch
   (``streaming.keyed_table``), so a replayed batch leaves the same result.
 
-Copies of a record landed twice are dropped by ``(partition, offset)``. The
-positions seen are kept for good, on disk in the state store, so no first copy is
-ever dropped, however far its log partition lags behind the others.
+Copies of a record landed twice are dropped by ``(partition, offset)``, so no first
+copy is ever dropped, however far its log partition lags behind the others.
+``start_distinct`` keeps what has arrived as runs of offsets, a few per log partition.
+Where Spark's own streaming state follows (aggregates, folds, file sinks),
+``distinct_stream`` keeps every position in the state store instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from ledgerstream.functions import floor_at_zero, iso_millis, magnitude, sum_cap
 from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
 from ledgerstream.operators.running import closing_totals, second_chunks
+from ledgerstream.streaming.frontier import Arrivals
 from ledgerstream.streaming.keyed_table import KeyedTable
 
 ARRIVAL = ["ts", "src_partition", "src_offset"]
@@ -121,6 +124,22 @@ def start_batches(df: DataFrame, fn: BatchWriter, checkpoint: str,
     return _writer(df, checkpoint, trigger, name).outputMode(output_mode).foreachBatch(run).start()
 
 
+def start_distinct(log_stream: DataFrame, fn: BatchWriter, state: str, checkpoint: str,
+                   trigger: dict | None = None) -> StreamingQuery:
+    """``start_batches`` with every record of a log stream once; ``state`` is the folder of what has arrived."""
+    arrivals = Arrivals(state)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        new = arrivals.new_rows(batch, batch_id).persist()
+        try:
+            fn(new, batch_id)
+            arrivals.note(new, batch_id)
+        finally:
+            new.unpersist()
+
+    return start_batches(log_stream, run, checkpoint, trigger=trigger)
+
+
 def batch_folder_writer(root: str) -> BatchWriter:
     """Write each micro-batch to ``root/batch_id=N`` (replays overwrite)."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.changelog import TABLE_COLUMNS, compact
 from ledgerstream.operators.encode import publish_records
@@ -66,11 +67,15 @@ def start_balance_job(spark: SparkSession, work: str, output: Callable[[DataFram
     balances = J.balance_writer(f"{work}/totals", lambda rows, batch_id: write(output(rows), batch_id))
     quarantine = J.batch_folder_writer(f"{work}/quarantine")
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        quarantine(J.quarantine_rows(batch), batch_id)
-        balances(J.valid_rows(batch, keep_value), batch_id)
+    def run(new: DataFrame, batch_id: int) -> None:
+        parsed = D.parse_transfers(D.log_position(new)).persist()
+        try:
+            quarantine(J.quarantine_rows(parsed), batch_id)
+            balances(J.valid_rows(parsed, keep_value), batch_id)
+        finally:
+            parsed.unpersist()
 
-    return J.start_batches(J.parsed_stream(_stream(spark, work)), run, f"{work}/checkpoints/output")
+    return J.start_distinct(_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/output")
 
 
 def read_output(spark: SparkSession, work: str) -> DataFrame:
@@ -173,7 +178,7 @@ def _compacted(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
     """The last record of every key, merged batch by batch, deletions kept."""
     work = stage(spark, data_dir, tables.BALANCE_LOG, job)
     table = KeyedTable(f"{work}/table", "key", CHANGELOG_TABLE_SCHEMA)
-    records = J.distinct_stream(_stream(spark, work)).where(F.col("key").isNotNull())
+    records = _stream(spark, work).where(F.col("key").isNotNull())  # copies leave the last record as it is
     _drain(J.start_batches(records, J.merge_writer(table, compact), f"{work}/checkpoints/table"))
     return table.read(spark).select(*TABLE_COLUMNS)
 
@@ -192,22 +197,26 @@ def stream_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keyed transfer log appended as records arrive; unkeyable records are
     quarantined. Returns the keyed log."""
     work = stage(spark, data_dir, tables.TRANSFER_LOG, "stream_rekey")
-    parsed = J.parsed_stream(_stream(spark, work))
-    keyed = parsed.where(F.col("keyable")).select(
-        "src_partition", "src_offset", "ts", F.col("name").alias("key"), "value")
-    unkeyable = parsed.where(~F.col("keyable")).select(
-        "src_partition", "src_offset", "value", "reason")
-    q1 = J.start_files(keyed, f"{work}/keyed", f"{work}/checkpoints/keyed")
-    q2 = J.start_files(unkeyable, f"{work}/quarantine", f"{work}/checkpoints/quarantine")
-    _drain(q1, q2)
-    return spark.read.parquet(f"{work}/keyed")
+    keyed, quarantine = (J.batch_folder_writer(f"{work}/{name}") for name in ("keyed", "quarantine"))
+
+    def run(new: DataFrame, batch_id: int) -> None:
+        parsed = D.parse_transfers(D.log_position(new)).persist()
+        try:
+            keyed(parsed.where("keyable").select(
+                "src_partition", "src_offset", "ts", F.col("name").alias("key"), "value"), batch_id)
+            quarantine(parsed.where("not keyable").select("src_partition", "src_offset", "value", "reason"), batch_id)
+        finally:
+            parsed.unpersist()
+
+    _drain(J.start_distinct(_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/keyed"))
+    return spark.read.parquet(f"{work}/keyed").drop("batch_id")
 
 
 def land_transfer_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log landed into a folder, each record exactly once."""
     work = stage(spark, data_dir, tables.TRANSFER_LOG, "land_transfer_log")
-    landed = J.distinct_stream(_stream(spark, work))
-    _drain(J.start_files(landed, f"{work}/landed", f"{work}/checkpoints/landed"))
+    _drain(J.start_distinct(_stream(spark, work), J.batch_folder_writer(f"{work}/landed"),
+                            f"{work}/arrivals", f"{work}/checkpoints/landed"))
     return spark.read.parquet(f"{work}/landed").select(
         "partition", "offset", "timestamp", "key", "value")
 
@@ -216,9 +225,8 @@ def throttled_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log at most 5,000 records per batch, one batch every five
     seconds, into a folder; returns what was replayed."""
     work = stage(spark, data_dir, tables.TRANSFER_LOG, "throttled_replay", records=5000)
-    replayed = J.distinct_stream(_stream(spark, work))
-    q = J.start_files(replayed, f"{work}/replayed", f"{work}/checkpoints/replayed",
-                      trigger={"processingTime": "5 seconds"})
+    q = J.start_distinct(_stream(spark, work), J.batch_folder_writer(f"{work}/replayed"), f"{work}/arrivals",
+                         f"{work}/checkpoints/replayed", trigger={"processingTime": "5 seconds"})
     try:
         q.processAllAvailable()
     finally:
@@ -230,30 +238,24 @@ def throttled_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_publish_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transfers published continuously as unkeyed JSON records."""
     work = stage(spark, data_dir, tables.TRANSFER_ROWS, "stream_publish_transfers")
-    rows = J.distinct_stream(_stream(spark, work, tables.TYPED_TRANSFER_SCHEMA))
-    _drain(J.start_files(publish_records(rows), f"{work}/published",
-                         f"{work}/checkpoints/published"))
-    return spark.read.parquet(f"{work}/published")
+    write = J.batch_folder_writer(f"{work}/published")
+    _drain(J.start_distinct(_stream(spark, work, tables.TYPED_TRANSFER_SCHEMA),
+                            lambda new, batch_id: write(publish_records(new), batch_id),
+                            f"{work}/arrivals", f"{work}/checkpoints/published"))
+    return spark.read.parquet(f"{work}/published").drop("batch_id")
 
 
 def stream_enrich_asof_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers joined to the balance changelog stream as of their append
     time. The two logs are replayed at different paces (transfers in larger
     batches than balances), each ending with an end-of-log marker."""
-    from ledgerstream.streaming.asof import asof_join_streams, watermark_by_partition
-    use_disk_backed_state(spark)
+    from ledgerstream.streaming import asof
     work = new_work_dir(spark, "stream_enrich_asof_published")
-
-    def log_stream(log: DataFrame, folder: str, records: int) -> DataFrame:
-        replay.write_log_folder(spark, log, f"{work}/{folder}", records, end_marker=True)
-        partitions = sorted(r["partition"] for r in log.select("partition").distinct().collect())
-        return watermark_by_partition(replay.read_log_stream(spark, f"{work}/{folder}"), partitions)
-
-    tx = J.valid_rows(J.parsed_stream(
-        log_stream(tables.read_transfer_log(spark, data_dir), "transfers", BATCH_RECORDS)))
-    pub = J.distinct_stream(
-        log_stream(tables.read_balance_log(spark, data_dir), "published", BATCH_RECORDS // 5)
-    ).where(F.col("key").isNotNull())
-    joined = asof_join_streams(tx, pub)
-    _drain(J.start_files(joined, f"{work}/joined", f"{work}/checkpoints/joined"))
-    return spark.read.parquet(f"{work}/joined")
+    logs = {asof.TRANSFERS: (tables.read_transfer_log(spark, data_dir), 4 * BATCH_RECORDS),
+            asof.PUBLISHED: (tables.read_balance_log(spark, data_dir), BATCH_RECORDS)}
+    for feed, (log, records) in logs.items():
+        replay.write_log_folder(spark, log, f"{work}/{feed}", records, end_marker=True)
+    partitions = {feed: [r["partition"] for r in log.select("partition").distinct().collect()] for feed, (log, _) in logs.items()}
+    streams = [replay.read_log_stream(spark, f"{work}/{feed}") for feed in logs]
+    _drain(asof.start_asof_join(*streams, partitions, work, J.batch_folder_writer(f"{work}/joined")))
+    return spark.read.parquet(f"{work}/joined").drop("batch_id")

@@ -57,13 +57,24 @@ def test_every_record_lands_once(spark):
         [(0, i) for i in range(8)] + [(1, i) for i in range(6)])
 
 
+def test_arrivals_stay_few_on_an_unbroken_log(spark):
+    out = new_work_dir(spark, "runs-out")
+    S.start_distinct(_arriving(spark, "runs-in", [*LAGGING, LAGGING[0], [_record(1, 9, 9)]]), S.batch_folder_writer(f"{out}/rows"),
+                     f"{out}/arrivals", f"{out}/checkpoint").awaitTermination()
+    landed = spark.read.parquet(f"{out}/rows").collect()
+    assert sorted((r["partition"], r["offset"]) for r in landed) == (
+        [(0, i) for i in range(8)] + [(1, i) for i in range(6)] + [(1, 9)])
+    runs = spark.read.parquet(f"{out}/arrivals/batch_id=5").collect()
+    assert sorted((r["partition"], r["first_offset"], r["last_offset"]) for r in runs) == [(0, 0, 7), (1, 0, 5), (1, 9, 9)]
+
+
 def test_asof_join_waits_for_the_slowest_partition(spark):
     end = (-1, -1, BASE + dt.timedelta(days=3), None, None)
     published = [[_record(0, 0, -5, "ana", "v0"), _record(0, 1, 100, "ana", "v1")], [end]]
-    stream = lambda name, slices: asof.watermark_by_partition(_arriving(spark, name, slices), [0, 1])
-    tx = S.valid_rows(S.parsed_stream(stream("asof-tx", [*LAGGING, [end]])))
-    pub = S.distinct_stream(stream("asof-pub", published)).where("key is not null")
-    got = _run(spark, asof.asof_join_streams(tx, pub), "asof-out").collect()
+    out = new_work_dir(spark, "asof-out")
+    asof.start_asof_join(_arriving(spark, "asof-tx", [*LAGGING, [end]]), _arriving(spark, "asof-pub", published),
+                         {asof.TRANSFERS: [0, 1], asof.PUBLISHED: [0]}, out, S.batch_folder_writer(f"{out}/rows")).awaitTermination()
+    got = spark.read.parquet(f"{out}/rows").collect()
     assert sorted((r["src_partition"], r["src_offset"], r["published_value"]) for r in got) == (
         [(0, i, "v1") for i in range(8)] + [(1, i, "v0") for i in range(6)])
 
