@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from ledgerstream.llm import (
     co_training, line_labels, mixing, packing, personal_data, phrases, secret_scan, simhash_dedup, token_counts,
     url_filter, vector_dedup, warc)
+from ledgerstream.llm.columns import landed
 from ledgerstream.session import checkpoint_root
 from ledgerstream.sources.tables import table_path
 
@@ -35,17 +36,19 @@ def tokenizer_path() -> str:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token pieces and their places in sequences of 4,096 tokens."""
-    return with_checksums(packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path()))
+    pieces = with_checksums(packing.token_pieces(_table(spark, data_dir, "documents"), tokenizer_path()))
+    return packing.pack(landed(pieces)).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 
-def with_checksums(packed: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids, as 32-bit little-endian integers, in place of the ids."""
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Token pieces with the CRC-32 of their ids, as 32-bit little-endian integers, in place of the ids."""
     @F.arrow_udf("long")
     def crc32(ids: pa.Array) -> pa.Array:
         flat, ends = ids.flatten().to_numpy().astype("<i4"), np.cumsum([0, *ids.value_lengths().to_pylist()])
         return pa.array([zlib.crc32(flat[a:b]) for a, b in pairwise(ends)], pa.int64())
 
-    return packed.select("doc_id", "piece", "start", "length", crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", crc32("ids")).drop("ids")
 
 
 def judged_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,9 @@ leave is smallest, and open a new sequence only where no gap is wide enough.
 An item's place depends on its length alone, and lengths are bounded by the
 capacity. So the plan is made for *counts of lengths*: a few thousand entries
 whatever the number of documents, with equal sequences handled as one group.
-Documents then take the places planned for their length by their rank among
-documents of that length. No step sees all documents.
+Documents then take the places planned for their length by their number among
+documents of that length, which needs no sorting: each task numbers its own, and
+starts where the tasks before it end. No step sees all documents.
 """
 
 from __future__ import annotations
@@ -19,21 +20,23 @@ import os
 from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from functools import lru_cache
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ledgerstream.llm.columns import durable, landed
+from ledgerstream.llm.columns import landed
 from ledgerstream.llm.words import plain_words, splits_words
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 1
-PIECES = "doc_id long, piece int, start long, length long, ids array<int>"
+PIECES = "doc_id long, piece int, start long, length long, task int, nth long, ids array<int>"
 
 
 class TextEncoder:
@@ -86,20 +89,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
     """Token pieces of ``docs`` (doc_id, text): each text's ids, then ``end_id``.
 
     Only what is longer than ``capacity`` is cut, into full pieces and a rest. A
-    null text counts as empty and gives one piece of length 1. The file is read
-    where the job is started and travels with the tasks.
+    null text counts as empty and gives one piece of length 1. ``nth`` numbers the
+    pieces of a length within their ``task``. The file is read where the job is
+    started and travels with the tasks.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         shared = docs.sparkSession.sparkContext.broadcast(f.read())
     out = to_arrow_schema(StructType.fromDDL(PIECES))
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut(batch: pa.RecordBatch, task: int, seen: Counter[int]) -> pa.RecordBatch:
         encode, rows, tokens = _encoder(shared.value), [], []
         for doc_id, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
             tokens.append(np.append(encode(text or ""), np.uint32(end_id)).astype(np.int32))
             size = len(tokens[-1])
-            rows += [(doc_id, piece, start, min(capacity, size - start))
-                     for piece, start in enumerate(range(0, size, capacity))]
+            for piece, start in enumerate(range(0, size, capacity)):
+                length = min(capacity, size - start)
+                rows.append((doc_id, piece, start, length, task, seen[length]))
+                seen[length] += 1
         columns = list(zip(*rows, strict=True))
         ends = pa.array(np.cumsum([0, *columns[3]]), pa.int32())
         columns.append(pa.ListArray.from_arrays(ends, pa.array(np.concatenate(tokens))).cast(out.field("ids").type))
@@ -107,9 +113,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,
             [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, out, strict=True)], schema=out)
 
     def run(batches):
+        task, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):  # so that few texts' ids are held at once
-                yield cut(batch.slice(at, 500))
+                yield cut(batch.slice(at, 500), task, seen)
 
     return docs.select("doc_id", "text").mapInArrow(run, PIECES)
 
@@ -186,30 +193,39 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     return places
 
 
-def pack(pieces: DataFrame, capacity: int = CAPACITY, salts: int = 256) -> DataFrame:
+def _stride(n: int) -> int:
+    """A step that visits each of ``n`` places once and takes neighbours far apart, small enough not to overflow."""
+    step = max(1, min(n * 618 // 1000, 2**62 // n))
+    while gcd(step, n) > 1:
+        step += 1
+    return step
+
+
+def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``, packed gapless from 0.
 
-    ``pieces`` has the columns of ``token_pieces`` (others are dropped), is read
-    several times and so should be written or checkpointed. Ranks within a length
-    are counted in ``salts`` parts per length, so a length that many documents
-    share is spread over as many tasks. Repeated rows are items of their own. An
-    empty input gives an empty result.
+    ``pieces`` has the columns ``length``, ``task`` and ``nth`` of ``token_pieces`` and
+    any others, is read several times and so should be written. Pieces of a length that
+    follow on each other, such as copies of a document, get places far apart, and so
+    different sequences. Repeated rows are items of their own. An empty input gives an
+    empty result.
     """
-    salt = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(salts))
-    columns = [c.split()[0] for c in PIECES.split(", ")]
-    items = pieces.select(*columns).withColumn("salt", salt)
-    parts = items.groupBy("length", "salt").count()  # at most capacity x salts rows
-    before = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
-    parts = durable(parts.withColumn("skipped", F.coalesce(F.sum("count").over(before), F.lit(0))))
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    parts = landed(pieces.groupBy("length", "task").count()  # at most capacity x tasks rows
+                   .withColumn("skipped", F.coalesce(F.sum("count").over(before), F.lit(0))))
     counts = {r["length"]: r["n"] for r in
               parts.groupBy("length").agg(F.sum("count").alias("n")).collect()}  # at most capacity rows
     plan = np.array(sorted(plan_sequences(counts, capacity)) or np.empty((0, 5)), np.int64)
-    shared = pieces.sparkSession.sparkContext.broadcast(plan)
+    strides = np.ones((capacity + 1, 2), np.int64)  # by length: how far apart neighbours go, and the number of places
+    for length, n in counts.items():
+        strides[length] = _stride(n), n
+    shared = pieces.sparkSession.sparkContext.broadcast((plan, strides))
 
     @F.arrow_udf("sequence_id long, offset long")
     def place(length: pa.Array, rank: pa.Array) -> pa.Array:
-        plan = shared.value
-        length_, rank_ = length.to_numpy(zero_copy_only=False), rank.to_numpy(zero_copy_only=False)
+        plan, strides = shared.value
+        length_ = length.to_numpy(zero_copy_only=False)
+        rank_ = rank.to_numpy(zero_copy_only=False) * strides[length_, 0] % strides[length_, 1]
         order = (plan[:, 0] << 48) + plan[:, 1]
         row = plan[order.searchsorted((length_ << 48) + rank_, "right") - 1] if len(length_) else plan[:0]
         nth = rank_ - row[:, 1]
@@ -217,11 +233,9 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, salts: int = 256) -> DataF
             [pa.array(row[:, 2] + nth // row[:, 3]), pa.array(row[:, 4] + nth % row[:, 3] * length_)],
             ["sequence_id", "offset"])
 
-    within = Window.partitionBy("length", "salt").orderBy("doc_id", "piece")
-    ranked = (items.withColumn("nth", F.row_number().over(within) - 1)
-              .join(parts.select("length", "salt", "skipped"), ["length", "salt"]))
-    placed = ranked.withColumn("place", place("length", F.col("skipped") + F.col("nth")))
-    return placed.select(*columns, "place.sequence_id", "place.offset")
+    placed = (pieces.join(parts.drop("count"), ["length", "task"])
+              .withColumn("place", place("length", F.col("skipped") + F.col("nth"))))
+    return placed.select(*[c for c in pieces.columns if c not in ("task", "nth")], "place.sequence_id", "place.offset")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY,

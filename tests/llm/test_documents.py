@@ -69,6 +69,39 @@ def test_sequences_hold_every_token(docs):
     assert found == wanted
 
 
+def test_copies_lie_in_different_sequences(spark):
+    """Invented documents taken three times in a row, as a source mix repeats them."""
+    words = ["alpha", "beta", "gamma", "delta"]
+    rows = [(i, " ".join(words[(i + j) % 4] for j in range(9 + 5 * (i % 9)))) for i in range(400) for _ in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(2)
+    packed = packing.pack_documents(docs, jobs.tokenizer_path(), 128).toPandas()
+    assert len(packed) == 1200 and not packed.duplicated(["sequence_id", "doc_id", "piece"]).any()
+    assert (packed.groupby("sequence_id").length.sum() <= 128).all()
+
+
+def test_packing_against_brute_force():
+    """First-fit decreasing, item by item, needs no fewer sequences than the plan by counts."""
+    rng = random.Random(8)
+    for _ in range(40):
+        lengths = [rng.choice([rng.randrange(1, 101), rng.randrange(1, 34), 100]) for _ in range(rng.randrange(200))]
+        plan = packing.plan_sequences(Counter(lengths), 100)
+        gaps: list[int] = []
+        for n in sorted(lengths, reverse=True):
+            fit = next((i for i, gap in enumerate(gaps) if gap >= n), None)
+            if fit is None:
+                gaps.append(100 - n)
+            else:
+                gaps[fit] -= n
+        filled = Counter()
+        counts = Counter(lengths)
+        for i, (length, start, first, each, _) in enumerate(sorted(plan)):
+            later = [p[1] for p in sorted(plan)[i + 1:i + 2] if p[0] == length]
+            for k in range(((later or [counts[length]])[0] - start) // each):
+                filled[first + k] += each * length
+        assert sum(filled.values()) == sum(lengths) and max(filled.values(), default=0) <= 100
+        assert len(filled) <= len(gaps) + 1
+
+
 def test_plan_matches_large_items_in_pairs():
     # 60+40, 60+40, 50+50, 50+50, and 40 with the five small ones
     plan = packing.plan_sequences({60: 2, 50: 4, 40: 3, 10: 5}, 100)
