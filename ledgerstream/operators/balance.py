@@ -43,7 +43,7 @@ def balance_table(tx: DataFrame, order: Sequence[str], key: str = "name",
                       "last_ms", "max_ms", iso_millis(F.col("last_ms")).alias("balance_time"))
 
 
-def with_running_balance(tx: DataFrame, order: Sequence[str], chunk: Column,
+def with_running_balance(tx: DataFrame, order: Sequence[str], chunk: Column | None,
                          key: str = "name", amount: str = "amount", time: str = "time",
                          dedupe_on: Sequence[str] | None = None,
                          seq_col: str | None = "seq",

@@ -76,3 +76,22 @@ def drop_repeated_versions(log: DataFrame, chunk_ms: int = 1000) -> DataFrame:
     cols = ["partition", "offset", "timestamp", "key", "value"]
     return kept.select(*cols).unionByName(
         records.where(F.col("key").isNull()).select(*cols))
+
+
+def value_spans(log: DataFrame, chunk_ms: int = 3_600_000) -> DataFrame:
+    """``key, value, valid_from, valid_to`` for each longest span of time in which a key keeps its value.
+
+    ``valid_to`` is NULL where the value still holds. A deleted key has no value until it
+    comes back. Of versions with equal timestamps only the last one ever held. Records
+    without a key are left out and copies change nothing.
+    """
+    moment = F.unix_micros("timestamp")
+    chunk = lambda at: F.floor(at / F.lit(1000 * chunk_ms)).cast("bigint")
+    held = log.where(F.col("key").isNotNull()).groupBy("key", "timestamp").agg(
+        F.max_by("value", F.struct("partition", "offset")).alias("value"))
+    changes = previous_in_key(held, "key", ["timestamp"], chunk(moment), ["value"]).where(
+        ~(F.col("has_prev") & F.col("value").eqNullSafe(F.col("prev_value")))).select("key", "value", "timestamp")
+    # Read backwards, the change before a change is the one that ends it.
+    ended = previous_in_key(changes.withColumn("_back", -moment), "key", ["_back"], chunk(-moment), ["timestamp"])
+    return ended.where(F.col("value").isNotNull()).select(
+        "key", "value", F.col("timestamp").alias("valid_from"), F.col("prev_timestamp").alias("valid_to"))

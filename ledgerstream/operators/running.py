@@ -51,7 +51,7 @@ def number_chunks(col: str, width: int = 4096) -> Column:
     return F.floor(F.col(col) / F.lit(width)).cast("bigint")
 
 
-def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
+def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column | None,
                   amount: str = "amount", time: str = "time",
                   dedupe_on: Sequence[str] | None = None,
                   carried: DataFrame | None = None) -> DataFrame:
@@ -68,12 +68,13 @@ def running_state(df: DataFrame, key: str, order: Sequence[str], chunk: Column,
 
     ``dedupe_on`` names columns that identify a record; copies (rows equal in
     them, and hence in every column) are counted once. ``key`` must not be
-    NULL. ``carried`` (``key`` and ``TOTALS``, one row per key) is the state
+    NULL. Without ``chunk`` the column ``CHUNK`` of ``df`` is taken as it is stored, so
+    a table bucketed by ``key`` and ``CHUNK`` is not shuffled. ``carried`` (``key`` and ``TOTALS``, one row per key) is the state
     that rows continue from.
     """
     order = list(order)
     # A non-nullable chunk keeps join-inferred null filters out of the scan.
-    rows = df.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint")))
+    rows = df if chunk is None else df.withColumn(CHUNK, F.coalesce(chunk, F.lit(0).cast("bigint")))
     if dedupe_on:
         # Copies share (key, chunk): remove them inside the one exchange.
         rows = rows.repartition(key, CHUNK).dropDuplicates([key, CHUNK, *dedupe_on])

@@ -14,15 +14,18 @@ session's checkpoint root and return what they wrote, read back.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstream.operators import balance as B
 from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.encode import publish_records
+from ledgerstream.operators.running import CHUNK, second_chunks
 from ledgerstream.plans import transfers as TR
 from ledgerstream.session import new_work_dir
 from ledgerstream.sources import tables
@@ -68,13 +71,18 @@ def rekey_to(log: DataFrame, keyed_path: str, quarantine_path: str,
 def balance_job_to(log: DataFrame, changelog_path: str, quarantine_path: str,
                    partitions: int = DEFAULT_LOG_PARTITIONS) -> None:
     """The balance job: one JSON balance record per valid transfer, keyed by
-    name and never coalesced; invalid records quarantined."""
-    run = TR.running(log)
+    name and never coalesced; invalid records quarantined. The log is decoded once."""
+    work = new_work_dir(log.sparkSession, "decoded_transfers")
+    decode_to(log, work)
+    decoded = log.sparkSession.read.parquet(work)
+    run = B.with_running_balance(decoded.where("outcome = 'decoded'").drop("value", "reason", "outcome"),
+                                 TR.ARRIVAL, second_chunks("ts"))
     records = run.select("src_partition", "src_offset", "ts", F.col("name").alias("key"),
                          E.balance_json(F.col("txn_count"), F.col("balance"),
                                         F.col("balance_time")).alias("value"))
     write_keyed_log(records, changelog_path, ["ts", "src_partition", "src_offset"], partitions)
-    write_table(D.invalid_transfers(log), quarantine_path)
+    write_table(decoded.where("outcome = 'quarantined'").select("src_partition", "src_offset", "value", "reason"),
+                quarantine_path)
 
 
 def publish_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,3 +167,30 @@ def compact_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "compact_changelog")
     write_table(C.compact(tables.read_balance_log(spark, data_dir)), out)
     return spark.read.parquet(out).select(*C.TABLE_COLUMNS)
+
+
+def store_by_customer(tx: DataFrame, table: str, path: str, buckets: int = 64) -> None:
+    """Store transfers as a table bucketed by name and second of arrival.
+
+    Whatever runs per customer in arrival order then reads the rows where they lie; a
+    hot customer's seconds are spread over all buckets. ``buckets`` should be a few per
+    core of the cluster.
+    """
+    rows = tx.withColumn(CHUNK, second_chunks("ts")).repartition(buckets, "name", CHUNK)
+    (rows.write.mode("overwrite").option("path", path).bucketBy(buckets, "name", CHUNK)
+     .sortBy("name", CHUNK).saveAsTable(table))
+
+
+def stored_running_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transfer with its balance, from a table stored by customer: no row is shuffled again."""
+    table = f"transfers_by_customer_{uuid.uuid4().hex}"
+    tx = TR.decoded(tables.read_transfer_log(spark, data_dir))
+    store_by_customer(tx, table, f"{new_work_dir(spark, 'stored_transfers')}/table")
+    return B.with_running_balance(spark.table(table), TR.ARRIVAL, None).select(*TR.RUNNING_COLUMNS)
+
+
+def balance_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every published balance with the span of time in which it held (written, read back)."""
+    out = new_work_dir(spark, "balance_history")
+    write_table(C.value_spans(tables.read_balance_log(spark, data_dir)), out)
+    return spark.read.parquet(out)

@@ -430,3 +430,31 @@ SELECT log, partition, min(o) AS first_offset, max(o) AS last_offset, copies
 FROM (SELECT *, o - row_number() OVER (PARTITION BY log, partition, copies ORDER BY o) AS run FROM counted)
 GROUP BY log, partition, copies, run
 """
+
+BALANCE_HISTORY_SQL = """
+WITH held AS (
+  SELECT key, "timestamp", value FROM (
+    SELECT *, row_number() OVER (PARTITION BY key, "timestamp" ORDER BY partition DESC, "offset" DESC) AS nth
+    FROM balance_log WHERE key IS NOT NULL) WHERE nth = 1),
+changes AS (
+  SELECT * FROM (
+    SELECT *, lag(value) OVER w AS earlier, row_number() OVER w AS nth
+    FROM held WINDOW w AS (PARTITION BY key ORDER BY "timestamp"))
+  WHERE nth = 1 OR value IS DISTINCT FROM earlier)
+SELECT key, value, valid_from, valid_to
+FROM (SELECT key, value, "timestamp" AS valid_from,
+             lead("timestamp") OVER (PARTITION BY key ORDER BY "timestamp") AS valid_to FROM changes)
+WHERE value IS NOT NULL
+"""
+
+RESTATED_DAYS_SQL = f"""
+WITH days AS (
+  SELECT *, CAST((time - ((time % 86400000) + 86400000) % 86400000) // 86400000 AS BIGINT) AS epoch_day,
+         epoch_us(ts) // 86400000000 AS arrived
+  FROM ({DECODED_TRANSFERS_SQL}))
+SELECT name, epoch_day, count(*) FILTER (arrived <= epoch_day) AS reported_count,
+       CAST(coalesce(sum(abs(amount)) FILTER (arrived <= epoch_day), 0) AS DECIMAL(38,0)) AS reported_turnover,
+       count(*) AS current_count, CAST(sum(abs(amount)) AS DECIMAL(38,0)) AS current_turnover,
+       max(ts) FILTER (arrived > epoch_day) AS changed_at
+FROM days GROUP BY name, epoch_day HAVING changed_at IS NOT NULL
+"""

@@ -97,3 +97,22 @@ def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
                  for log in (tables.TRANSFER_LOG, tables.TRANSFER_ROWS, tables.BALANCE_LOG)]
     by = ["log", "partition"]
     return with_gaps(offset_runs(reduce(DataFrame.unionByName, positions), by), by)
+
+
+def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose figures late transfers have changed: as reported at the day's end, and as they are now.
+
+    A transfer belongs to the UTC day of its own time, and is late when it arrived on a
+    later one. Sums are exact beyond 64 bits.
+    """
+    day_of = lambda ms: F.expr(f"{ms} div 86400000 - IF({ms} % 86400000 < 0, 1, 0)")
+    tx = decoded(tables.read_transfer_log(spark, data_dir)).withColumn("arrived", F.unix_millis("ts"))
+    turnover = F.abs(F.col("amount").cast("decimal(20,0)"))
+    late = F.col("late")
+    total = lambda of: F.coalesce(F.sum(of), F.lit(0)).cast("decimal(38,0)")
+    days = tx.withColumn("epoch_day", day_of("time")).withColumn("late", day_of("arrived") > F.col("epoch_day")).groupBy(
+        "name", "epoch_day").agg(
+        F.count_if(~late).alias("reported_count"), total(F.when(~late, turnover)).alias("reported_turnover"),
+        F.count("*").alias("current_count"), total(turnover).alias("current_turnover"),
+        F.max(F.when(late, F.col("ts"))).alias("changed_at"))
+    return days.where(F.col("changed_at").isNotNull())

@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerstream.plans import published, transfers
+from ledgerstream.plans import jobs, published, transfers
 
 
 def plan_of(df) -> str:
@@ -56,3 +56,21 @@ def test_fold32_groups_python_work_by_key_and_block(spark, sf0001, monkeypatch):
     final = plan_of(typed.running_balance_int32(spark, sf0001))
     assert re.search(r"FlatMapGroupsInPandas \[name#\d+, _blk#\d+L?\]", written["fold32_blocks"])
     assert re.search(r"hashpartitioning\(name#\d+, _seg#\d+L?,", final), final
+
+
+def test_stored_transfers_are_not_shuffled_again(spark, sf0001):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as when the summaries are large
+    try:
+        plan = plan_of(jobs.stored_running_balance(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    lines = plan.splitlines()
+    scan = next(i for i, line in enumerate(lines) if "FileScan" in line and "src_offset" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(lines[scan])
+    for line in reversed(lines[:scan]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    assert any("Window" in line for line in above) and not any("Exchange" in line for line in above), plan
