@@ -25,8 +25,12 @@ def test_overflowing_customers(spark, sf001):
 
 def test_quarantine_summary(spark, sf001):
     from ledgerstream.plans.transfers import quarantine_invalid_transfers
-    summary = reports.quarantine_summary(spark, sf001).toPandas()
-    assert int(summary.records.sum()) == quarantine_invalid_transfers(spark, sf001).count()
+    log = pd.read_parquet(f"{sf001}/transfer_log.parquet").drop_duplicates(["partition", "offset"])
+    log["day"] = log["timestamp"].dt.date
+    bad = quarantine_invalid_transfers(spark, sf001).toPandas().merge(
+        log, left_on=["src_partition", "src_offset"], right_on=["partition", "offset"])
+    expected = bad.groupby(["reason", "day"]).size().to_dict()
+    assert {(r["reason"], r["day"]): r["records"] for r in reports.quarantine_summary(spark, sf001).collect()} == expected
 
 
 @pytest.mark.parametrize(("report", "sql"), [

@@ -7,10 +7,11 @@ state has to carry across batches for the results to agree.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerstream.plans import published, transfers
 from ledgerstream.plans.jobs import publish_transfers
-from ledgerstream.streaming import runs
+from ledgerstream.streaming import chain, runs
 from tests.frames import assert_same_rows
 
 PAIRS = {
@@ -39,3 +40,13 @@ def test_land_transfer_log_is_distinct_input(spark, sf0001):
     landed = runs.land_transfer_log(spark, sf0001)
     raw = spark.read.parquet(f"{sf0001}/transfer_log.parquet").distinct()
     assert_same_rows(landed, raw.toPandas())
+
+
+def test_live_lookup_attaches_balances_the_customer_had(spark, sf001):
+    live = chain.enrich_transfers_live(spark, sf001).select("key", F.from_json(
+        F.get_json_object("value", "$.lastBalance"), "count BIGINT, balance BIGINT, time STRING").alias("b")).select("key", "b.*")
+    had = transfers.running_balance(spark, sf001).select(
+        F.col("name").alias("key"), F.col("txn_count").alias("count"), "balance", F.col("balance_time").alias("time"))
+    live = live.cache()
+    assert live.count() > 0 and live.where("count is null").count() == 0
+    assert live.join(had, ["key", "count", "balance", "time"], "left_anti").count() == 0
