@@ -119,3 +119,11 @@ def test_archives_without_records(spark):
     assert sorted((r["page_id"] or 0, r["payload_bytes"]) for r in warc.archived_pages(spark, path).collect()) == [(0, 1), (1, 3_000_000)]
     digests = {r["payload_digest"] for r in warc.read_archives(spark, path).collect()}
     assert digests == {"sha256:" + hashlib.sha256(d).hexdigest() for d in (b"x" * 3_000_000, b"y")}
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], "x"), (2, [1.0, 0.0], "x")], "vec_id long, embedding array<float>, component_id string")
+    pages = spark.createDataFrame([(1, "http://a.net/" + "x" * 2_000_000, "x"), (1, None, "x")], "page_id long, url string, verdict string")
+    assert [r["component_id"] for r in vector_dedup.near_vectors(vectors).collect()] == [1, 1]
+    assert sorted(r["verdict"] for r in url_filter.judge_urls(pages).collect()) == ["allow", "block"]
+    assert vector_dedup.near_vectors(vectors.limit(0)).count() == url_filter.judge_urls(pages.limit(0)).count() == 0
