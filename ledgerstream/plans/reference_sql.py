@@ -458,3 +458,22 @@ SELECT name, epoch_day, count(*) FILTER (arrived <= epoch_day) AS reported_count
        max(ts) FILTER (arrived > epoch_day) AS changed_at
 FROM days GROUP BY name, epoch_day HAVING changed_at IS NOT NULL
 """
+
+PEAK_TURNOVER_SQL = f"""
+SELECT name, CAST(turnover AS DECIMAL(38,0)) AS peak_turnover, ts AS peak_at, n AS peak_count
+FROM (SELECT name, ts, sum(abs(CAST(amount AS HUGEINT))) OVER w AS turnover, count(*) OVER w AS n
+      FROM ({DECODED_TRANSFERS_SQL})
+      WINDOW w AS (PARTITION BY name ORDER BY ts
+                   RANGE BETWEEN INTERVAL '23:59:59.999999' PRECEDING AND CURRENT ROW))
+QUALIFY row_number() OVER (PARTITION BY name ORDER BY turnover DESC, ts) = 1
+"""
+
+FORGOTTEN_RECORDS_SQL = f"""
+WITH forgotten AS (
+  SELECT key AS name FROM balance_log WHERE key IS NOT NULL GROUP BY key
+  HAVING arg_max(value IS NULL, ("timestamp", partition, "offset")))
+SELECT 'transfer_log' AS log, partition, "offset" FROM transfer_log WHERE key IN (FROM forgotten)
+UNION SELECT 'transfer_log', src_partition, src_offset FROM ({KEYED_TRANSFERS_SQL}) WHERE key IN (FROM forgotten)
+UNION SELECT 'transfer_rows', partition, "offset" FROM transfer_rows WHERE name IN (FROM forgotten)
+UNION SELECT 'balance_log', partition, "offset" FROM balance_log WHERE key IN (FROM forgotten)
+"""

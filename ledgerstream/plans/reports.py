@@ -13,6 +13,7 @@ from ledgerstream.operators import decode as D
 from ledgerstream.operators.fold32 import fold32
 from ledgerstream.operators.offsets import offset_runs, with_gaps
 from ledgerstream.operators.running import second_chunks
+from ledgerstream.operators.spans import busiest_spans, span_changes
 from ledgerstream.plans.typed import typed_transfers
 from ledgerstream.plans.transfers import ARRIVAL, POSITION, decoded, materialized
 from ledgerstream.sources import tables
@@ -116,3 +117,9 @@ def restated_days(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("current_count"), total(turnover).alias("current_turnover"),
         F.max(F.when(late, F.col("ts"))).alias("changed_at"))
     return days.where(F.col("changed_at").isNotNull())
+
+
+def peak_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's busiest 24 hours by arrival, as a basis for transfer limits."""
+    changes = span_changes(decoded(tables.read_transfer_log(spark, data_dir)))
+    return busiest_spans(materialized(changes, "span_changes"))
