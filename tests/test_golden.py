@@ -366,6 +366,36 @@ def test_converge_matches_every_start():
             assert v == u
 
 
+def test_end_states_match_every_start():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        top, step = int(rng.integers(0, 90)), int(rng.choice([1, 7, 10]))
+        c = (rng.integers(0, 9, int(rng.integers(1, 40))) * step).tolist()
+        corners = fold32_module.end_states(c, top)
+        for start in range(top + 1):
+            state = start
+            for x in c:
+                state = abs(state - x)
+            assert fold32_module.end_state(corners, start) == state
+
+
+@pytest.mark.parametrize("amounts", [[2**29], [2**29, -(2**28), 3 * 2**27]])
+def test_fold32_of_round_amounts_leaves_no_sequential_run(spark, monkeypatch, amounts):
+    """Blocks of amounts that never narrow the state to one value are known as functions."""
+    written = {}
+    real = fold32_module._materialized
+    monkeypatch.setattr(fold32_module, "_materialized", lambda df, name: written.setdefault(name, real(df, name)))
+    many = [amounts[i % len(amounts)] for i in range(2000)]
+    rows = [(0, i, BASE + dt.timedelta(seconds=i // 100), "ana", a, 0) for i, a in enumerate(many)]
+    tx = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, "
+                                     "name STRING, amount BIGINT, time BIGINT")
+    got = fold32(tx, ARRIVAL, second_chunks("ts"), passthrough=["src_offset"], block_rows=100)
+    assert [r.balance for r in got.orderBy("src_offset").collect()] == fold32_oracle(many)
+    blocks = written["fold32_blocks"].groupBy("_blk").agg(F.max("_end").alias("end"), F.count("_ends").alias("functions"))
+    assert blocks.where("end is null").count() >= 18
+    assert blocks.where("end is null and functions = 0").isEmpty()
+
+
 def test_fold32_passes_the_amount_through(spark):
     """The amount column may also be a passthrough column."""
     rows = [(0, i, BASE + dt.timedelta(seconds=i), "w", a, 0)
