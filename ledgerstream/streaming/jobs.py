@@ -69,7 +69,8 @@ def balance_writer(totals_root: str, write: BatchWriter, key: str = "name",
 
     def run(batch: DataFrame, batch_id: int) -> None:
         carried = totals.read(batch.sparkSession, batch, below=batch_id)
-        write(B.with_running_balance(batch, order, second_chunks("ts"), key, carried=carried), batch_id)
+        present = carried.join(batch.select(key).distinct(), key, "left_semi")  # of all customers in the buckets
+        write(B.with_running_balance(batch, order, second_chunks("ts"), key, carried=present), batch_id)
         totals.write(closing_totals(batch, key, order, carried), batch_id)
 
     return run
