@@ -13,7 +13,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.llm.columns import map_columns
@@ -64,6 +64,17 @@ class PatternIndex:
         return any(p.regex.search(low) for group in (self.always, fetched) for p in group)
 
 
+def read_patterns(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The patterns of a text file or folder in any store that Spark reads, one a line, each once and sorted.
+
+    Spaces around a pattern, empty lines and lines that begin with ``#`` do not count.
+    The list is held in memory.
+    """
+    line = F.trim("value")
+    lines = spark.read.text(path).select(line.alias("line")).where((line != "") & ~line.startswith("#"))
+    return tuple(sorted(r["line"] for r in lines.distinct().collect()))
+
+
 def index_patterns(patterns: tuple[str, ...], urls: DataFrame | None = None) -> PatternIndex:
     """File each pattern under the token that is in the fewest of ``urls`` (url); ties go by the alphabet."""
     rules = [UrlPattern(p) for p in patterns if p]

@@ -53,6 +53,24 @@ def test_patterns_are_filed_under_their_rarest_token(spark):
     assert index.by_token.keys() == {"pills"} and [p.text for p in index.always] == ["*"]
 
 
+def test_thousands_of_patterns_judge_as_running_them_all(spark):
+    """Patterns and URLs of random words, made up here."""
+    rng = np.random.default_rng(2)
+    words = [f"w{i}" for i in range(1500)]
+    joined = lambda picks, marks: "".join(w + str(rng.choice(marks)) for w in picks).strip("-/")
+    patterns = sorted({joined(rng.choice(words, int(rng.integers(1, 4))), ["-", "/", "*", "-*-"]) for _ in range(3000)}
+                      - set(words[:1200]))
+    path = f"{new_work_dir(spark, 'patterns')}/list"
+    spark.createDataFrame([(p,) for p in [*patterns, " " + patterns[0], "", "# a comment"]], "value string").write.text(path)
+    assert url_filter.read_patterns(spark, path) == tuple(patterns)
+    urls = ["http://h/" + joined(rng.choice(words, 12), ["-", "/", "."]) for _ in range(400)] + [None, ""]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r["page_id"]: r["verdict"] for r in url_filter.judge_urls(pages, (), tuple(patterns)).collect()}
+    rules = [url_filter.UrlPattern(p).regex for p in patterns]
+    expected = {i: "block" if any(r.search((u or "").lower()) for r in rules) else "allow" for i, u in enumerate(urls)}
+    assert got == expected and {"block", "allow"} == set(got.values())
+
+
 def test_archives_round_trip(spark):
     long = "ü" * 80
     rows = [(1, "http://a/\nb", long), (2, None, None), (3, "u", long), (4, "u", "short"), (5, "u", "short"), (6, "u", "\r\n" * 90)]
