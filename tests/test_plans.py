@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from ledgerstream.plans import jobs, published, transfers
+from ledgerstream.plans import jobs, published, reports, transfers
 
 
 def plan_of(df) -> str:
@@ -14,7 +14,8 @@ def plan_of(df) -> str:
 
 
 @pytest.mark.parametrize("job", [transfers.balance_table, transfers.running_balance,
-                                 transfers.enrich_prior, published.enrich_asof_published])
+                                 transfers.enrich_prior, published.enrich_asof_published,
+                                 reports.peak_turnover])
 def test_batch_jobs_stay_in_the_jvm(spark, sf0001, job):
     plan = plan_of(job(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
@@ -31,13 +32,14 @@ def test_balance_table_pre_aggregates_before_shuffle(spark, sf0001):
     assert "partial_count" in plan and "partial_try_sum" in plan and "partial_max_by" in plan
 
 
-def test_row_window_is_keyed_by_name_and_chunk(spark, sf0001):
+@pytest.mark.parametrize("job", [transfers.running_balance, reports.peak_turnover])
+def test_row_window_is_keyed_by_name_and_chunk(spark, sf0001, job):
     """Windows over a whole customer see one row per chunk; rows are only sorted within a chunk."""
-    plan = plan_of(transfers.running_balance(spark, sf0001))
+    plan = plan_of(job(spark, sf0001))
     windows = re.findall(r"Window \[.*\], \[([^\]]*)\], \[([^\]]*)\]", plan)
-    assert any("_chunk" in keys for keys, _ in windows), plan
+    assert any("chunk" in keys for keys, _ in windows), plan
     for keys, order in windows:
-        assert "_chunk" in keys or order.startswith("_chunk"), (keys, order)
+        assert "chunk" in keys or order.startswith(("_chunk", "chunk")), (keys, order)
 
 
 def test_fold32_groups_python_work_by_key_and_block(spark, sf0001, monkeypatch):
