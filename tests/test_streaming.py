@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from ledgerstream.plans import published, transfers
 from ledgerstream.plans.jobs import publish_transfers
-from ledgerstream.streaming import chain, runs
+from ledgerstream.sources import replay, tables
+from ledgerstream.streaming import chain, jobs, runs
 from tests.frames import assert_same_rows
 
 PAIRS = {
@@ -50,3 +51,17 @@ def test_live_lookup_attaches_balances_the_customer_had(spark, sf001):
     live = live.cache()
     assert live.count() > 0 and live.where("count is null").count() == 0
     assert live.join(had, ["key", "count", "balance", "time"], "left_anti").count() == 0
+
+
+def test_a_long_log_takes_few_micro_batches_in_order(spark, tmp_path):
+    log = spark.range(2000).selectExpr("int(id % 3) AS partition", "id AS offset", "timestamp_seconds(id) AS timestamp",
+                                       "string(null) AS key", "string(id) AS value")
+    log.write.parquet(tables.table_path(str(tmp_path), tables.TRANSFER_LOG))
+    work = runs.stage(spark, str(tmp_path), tables.TRANSFER_LOG, "long-log", records=5)
+    seen = []
+    jobs.start_batches(runs.log_stream(spark, work), lambda rows, batch_id: seen.append([r["offset"] for r in rows.collect()]),
+                       f"{work}/checkpoint").awaitTermination()
+    assert 1 < len(seen) <= replay.MOST_SLICES
+    assert [sorted(batch) for batch in seen] == [list(range(min(b), max(b) + 1)) for b in seen]
+    assert sorted(o for batch in seen for o in batch) == list(range(2000))
+    assert all(max(a) < min(b) for a, b in zip(seen, seen[1:]))
