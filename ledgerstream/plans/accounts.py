@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstream.operators.fold import Composition, Fields, parallel_fold
-from ledgerstream.operators.running import second_chunks
+from ledgerstream.operators.running import DAY_MS, second_chunks
 from ledgerstream.plans.transfers import ARRIVAL, decoded, materialized
 from ledgerstream.sources import tables
 
@@ -47,8 +47,11 @@ def cover_missing(state: Fields, row: Fields) -> Fields:
 
 
 def _then(f: Fields, g: Fields) -> Fields:
-    lifted = [g["least"]] + ([f["least"] + g["change"]] if f["least"] is not None else [])
-    return {"change": f["change"] + g["change"], "least": max((x for x in lifted if x is not None), default=None)}
+    change, least = g["change"], g["least"]
+    if f["least"] is not None:
+        raised = f["least"] + change
+        least = raised if least is None or raised > least else least
+    return {"change": f["change"] + change, "least": least}
 
 
 def _cover(f: Fields, state: Fields) -> Fields:
@@ -65,7 +68,7 @@ COVERING = Composition("change DECIMAL(38,0), least DECIMAL(38,0)", {"change": 0
 def overdraft_cover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transfer for which the bank had to add money, with the funds before it and the total added so far."""
     tx = materialized(decoded(tables.read_transfer_log(spark, data_dir)), "decoded_transfers")
-    covered = parallel_fold(tx, "name", ARRIVAL, second_chunks("ts", 3_600_000), no_cover, cover_missing, COVERED, COVERING,
+    covered = parallel_fold(tx, "name", ARRIVAL, second_chunks("ts", DAY_MS), no_cover, cover_missing, COVERED, COVERING,
                             ["amount"], ["src_partition", "src_offset", "amount"])
     return covered.where("cover > 0").select(
         "src_partition", "src_offset", "name", "amount", F.col("before").alias("funds"), "cover", "total_cover")

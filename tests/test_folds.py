@@ -69,3 +69,28 @@ def test_stream_fold_goes_on_after_a_stop(spark):
     assert {(r.src_partition, r.src_offset): (int(r.before), r.paid) for r in got} == {
         k: (v["before"], v["paid"]) for k, v in wanted.items() if k in withdrawals} and len(got) == len(withdrawals)
     assert spark.read.parquet(f"{work}/quarantine").count() == 1
+
+
+@pytest.mark.parametrize("last_only", [False, True])
+def test_fold_reads_only_its_inputs_and_crosses_batches(spark, last_only):
+    rows = _transfers(60)
+    df = spark.createDataFrame(rows, "src_partition INT, src_offset BIGINT, ts TIMESTAMP, name STRING, amount BIGINT")
+
+    def step(state, row):
+        assert list(row) == ["amount"]  # other columns never become Python values
+        return {"total": state["total"] + row["amount"], "n": state["n"] + 1}
+
+    start = lambda: {"total": 0, "n": 0}
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        got = fold.ordered_fold(df, "name", ORDER, start, step, "total DECIMAL(38,0), n INT", ["amount"],
+                                ["src_partition", "src_offset"], last_only=last_only).collect()
+    finally:
+        spark.conf.set(size, before)
+    wanted = _by_hand(rows, start, step)
+    if last_only:
+        ends = {name: (p, o) for p, o, _, name, _ in sorted(rows, key=lambda r: (r[2], r[0], r[1]))}
+        wanted = {k: v for k, v in wanted.items() if k in ends.values()}
+    assert {(r.src_partition, r.src_offset): {"total": int(r.total), "n": r.n} for r in got} == wanted and len(got) == len(wanted)
