@@ -1,59 +1,46 @@
 """A caller's own fold over a stream, with one state per key kept for good.
 
-The start state and the step are those of ``operators.fold``. Spark keeps the state of
-every key in its state store and commits it together with the output, so a restarted
-query goes on where it stopped. The rows that a micro-batch brings for a key are
-sorted and folded in one task: the step may depend on everything before it.
+The start state and the step are those of ``operators.fold``. The state of every key
+after a micro-batch is written as a new version of a keyed table, so a restarted query
+goes on where it stopped and a replayed batch ends the same. The rows that a
+micro-batch brings for a key are sorted by Spark and folded in one task: the step may
+depend on everything before it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Callable, Sequence
 
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
-from ledgerstream.operators.fold import Fields, Step, as_python
+from ledgerstream.operators.fold import Fields, Step, continued_fold
+from ledgerstream.streaming.jobs import BatchWriter
+from ledgerstream.streaming.keyed_table import KeyedTable
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def fold_writer(root: str, write: BatchWriter, key: str, order: Sequence[str], init: Callable[[], Fields], step: Step,
+                state_schema: str, inputs: Sequence[str], passthrough: Sequence[str] = ()) -> BatchWriter:
+    """A batch function that hands the state after every row to ``write``, with the columns of ``ordered_fold``.
 
-class Fold(StatefulProcessor):
-    """Folds the rows of each key and emits the state after every row."""
-
-    def __init__(self, key: str, order: Sequence[str], init: Callable[[], Fields], step: Step,
-                 states: T.StructType, passthrough: Sequence[str]):
-        self.order, self.start, self.step = list(order), init, step
-        self.states, self.key, self.passthrough = states, key, list(passthrough)
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("state", self.states)
-
-    def _stored(self, state: Fields) -> Fields:
-        whole = lambda f, v: Decimal(v) if isinstance(f.dataType, T.DecimalType) and v is not None else v
-        return {f.name: whole(f, state[f.name]) for f in self.states}
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        names = self.states.fieldNames()
-        state = dict(zip(names, map(as_python, self.state.get()), strict=True)) if self.state.exists() else self.start()
-        for row in sorted(rows, key=lambda r: [r[c] for c in self.order]):
-            state = self.step(state, {c: as_python(v) for c, v in row.asDict().items()})
-            yield Row(**{self.key: key[0]}, **{c: row[c] for c in self.passthrough}, **self._stored(state))
-        self.state.update(tuple(self._stored(state).values()))
-
-
-def fold_stream(rows: DataFrame, key: str, order: Sequence[str], init: Callable[[], Fields], step: Step,
-                state_schema: str, passthrough: Sequence[str] = ()) -> DataFrame:
-    """The streaming form of ``operators.fold.ordered_fold``, with the same columns.
-
-    Micro-batches must bring each key's rows in ``order``. Needs the RocksDB state
-    store (``session.use_disk_backed_state``).
+    The states are kept in the folder ``root``. Micro-batches must bring each key's rows
+    in ``order``.
     """
-    states = T._parse_datatype_string(state_schema)
-    out = T.StructType([T.StructField(c, rows.schema[c].dataType) for c in (key, *passthrough)] + list(states.fields))
-    return rows.groupBy(key).transformWithState(
-        Fold(key, order, init, step, states, passthrough), out, "append", "none")
+    states = KeyedTable(root, key, f"{key} STRING, {state_schema}")
+    names = T._parse_datatype_string(state_schema).fieldNames()
+    state = F.struct(*names).alias("_state")
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        carried = states.read(batch.sparkSession, batch, below=batch_id)
+        folded = continued_fold(batch, key, order, carried, init, step, state_schema, inputs,
+                                list(dict.fromkeys([*passthrough, *order]))).persist()
+        try:
+            write(folded.select(key, *passthrough, *names), batch_id)
+            new = folded.groupBy(key).agg(F.max_by(state, F.struct(*order)).alias("_state"), F.lit(1).alias("_new"))
+            both = new.unionByName(carried.select(key, state, F.lit(0).alias("_new")))
+            states.write(both.groupBy(key).agg(F.max_by("_state", "_new").alias("_state")).select(key, "_state.*"), batch_id)
+        finally:
+            folded.unpersist()
+
+    return run

@@ -29,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerstream.functions import floor_at_zero, iso_millis, magnitude, sum_capped
 from ledgerstream.operators import balance as B
 from ledgerstream.operators import decode as D
-from ledgerstream.operators.running import closing_totals, second_chunks
+from ledgerstream.operators.running import DAY_MS, closing_totals, second_chunks
 from ledgerstream.streaming.frontier import Arrivals
 from ledgerstream.streaming.keyed_table import KeyedTable
 
@@ -70,7 +70,7 @@ def balance_writer(totals_root: str, write: BatchWriter, key: str = "name",
     def run(batch: DataFrame, batch_id: int) -> None:
         carried = totals.read(batch.sparkSession, batch, below=batch_id)
         present = carried.join(batch.select(key).distinct(), key, "left_semi")  # of all customers in the buckets
-        write(B.with_running_balance(batch, order, second_chunks("ts"), key, carried=present), batch_id)
+        write(B.with_running_balance(batch, order, second_chunks("ts", DAY_MS), key, carried=present), batch_id)
         totals.write(closing_totals(batch, key, order, carried), batch_id)
 
     return run
@@ -127,7 +127,7 @@ def start_batches(df: DataFrame, fn: BatchWriter, checkpoint: str,
 
 def start_distinct(log_stream: DataFrame, fn: BatchWriter, state: str, checkpoint: str,
                    trigger: dict | None = None) -> StreamingQuery:
-    """``start_batches`` with every record of a log stream once; ``state`` is the folder of what has arrived."""
+    """As ``start_batches``, with every record of a log stream once; ``state`` is the folder of what has arrived."""
     arrivals = Arrivals(state)
 
     def run(batch: DataFrame, batch_id: int) -> None:
@@ -138,7 +138,7 @@ def start_distinct(log_stream: DataFrame, fn: BatchWriter, state: str, checkpoin
         finally:
             new.unpersist()
 
-    return start_batches(log_stream, run, checkpoint, trigger=trigger)
+    return _writer(log_stream, checkpoint, trigger, None).foreachBatch(run).start()  # a batch is read once, so it is not kept
 
 
 def batch_folder_writer(root: str) -> BatchWriter:

@@ -11,7 +11,7 @@ root.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from ledgerstream.plans import accounts
 from ledgerstream.session import new_work_dir, use_disk_backed_state
 from ledgerstream.sources import replay, tables
 from ledgerstream.streaming import jobs as J
-from ledgerstream.streaming.folding import fold_stream
+from ledgerstream.streaming.folding import fold_writer
 from ledgerstream.streaming.keyed_table import KeyedTable
 
 BATCH_RECORDS = 5000
@@ -61,23 +61,28 @@ def _drain(*queries) -> None:
             raise q.exception()
 
 
-def start_balance_job(spark: SparkSession, work: str, output: Callable[[DataFrame], DataFrame],
-                      keep_value: bool = False) -> StreamingQuery:
-    """The balance query of one work folder: ``output`` of every transfer with its
-    running balance goes to ``output``, invalid records go to ``quarantine``."""
-    write = J.batch_folder_writer(f"{work}/output")
-    balances = J.balance_writer(f"{work}/totals", lambda rows, batch_id: write(output(rows), batch_id))
+def start_transfers(spark: SparkSession, work: str, fn: J.BatchWriter, name: str, keep_value: bool = False) -> StreamingQuery:
+    """Hand the valid transfers of a work folder to ``fn``, each once; invalid records go to ``quarantine``."""
     quarantine = J.batch_folder_writer(f"{work}/quarantine")
 
     def run(new: DataFrame, batch_id: int) -> None:
         parsed = D.parse_transfers(D.log_position(new)).persist()
         try:
             quarantine(J.quarantine_rows(parsed), batch_id)
-            balances(J.valid_rows(parsed, keep_value), batch_id)
+            fn(J.valid_rows(parsed, keep_value), batch_id)
         finally:
             parsed.unpersist()
 
-    return J.start_distinct(log_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/output")
+    return J.start_distinct(log_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/{name}")
+
+
+def start_balance_job(spark: SparkSession, work: str, output: Callable[[DataFrame], DataFrame],
+                      keep_value: bool = False) -> StreamingQuery:
+    """The balance query of one work folder: ``output`` of every transfer with its
+    running balance goes to ``output``, invalid records go to ``quarantine``."""
+    write = J.batch_folder_writer(f"{work}/output")
+    balances = J.balance_writer(f"{work}/totals", lambda rows, batch_id: write(output(rows), batch_id))
+    return start_transfers(spark, work, balances, "output", keep_value)
 
 
 def read_output(spark: SparkSession, work: str) -> DataFrame:
@@ -125,14 +130,14 @@ def alert_unusual_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def start_withdrawals(spark: SparkSession, work: str, init: Callable[[], Fields] = accounts.no_decision,
-                      step: Step = accounts.refuse_uncovered) -> list[StreamingQuery]:
+                      step: Step = accounts.refuse_uncovered, inputs: Sequence[str] = ("amount", "time")) -> list[StreamingQuery]:
     """Fold the transfers of a work folder with the caller's start state and step, and write the
-    state after every withdrawal to ``decisions``; invalid records go to ``quarantine``."""
-    parsed = J.parsed_stream(log_stream(spark, work))
-    decided = fold_stream(J.valid_rows(parsed), "name", J.ARRIVAL, init, step, accounts.DECISION,
-                          ["src_partition", "src_offset", "amount"]).where("amount < 0")
-    return [J.start_files(decided, f"{work}/decisions", f"{work}/checkpoints/decisions"),
-            J.start_files(J.quarantine_rows(parsed), f"{work}/quarantine", f"{work}/checkpoints/quarantine")]
+    state after every withdrawal to ``decisions``; invalid records go to ``quarantine``.
+    ``inputs`` are the columns that the step reads."""
+    write = J.batch_folder_writer(f"{work}/decisions")
+    decide = fold_writer(f"{work}/funds", lambda rows, batch_id: write(rows.where("amount < 0"), batch_id), "name", J.ARRIVAL,
+                         init, step, accounts.DECISION, inputs, ["src_partition", "src_offset", "amount"])
+    return [start_transfers(spark, work, decide, "decisions")]
 
 
 def authorize_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ from ledgerstream.operators.running import second_chunks
 from ledgerstream.plans import accounts
 from ledgerstream.session import new_work_dir, use_disk_backed_state
 from ledgerstream.sources import replay
-from ledgerstream.streaming import runs
+from ledgerstream.streaming import folding, runs
 
 ORDER = ["ts", "src_partition", "src_offset"]
 BASE = dt.datetime(2026, 3, 1)
@@ -94,3 +94,16 @@ def test_fold_reads_only_its_inputs_and_crosses_batches(spark, last_only):
         ends = {name: (p, o) for p, o, _, name, _ in sorted(rows, key=lambda r: (r[2], r[0], r[1]))}
         wanted = {k: v for k, v in wanted.items() if k in ends.values()}
     assert {(r.src_partition, r.src_offset): {"total": int(r.total), "n": r.n} for r in got} == wanted and len(got) == len(wanted)
+
+
+def test_stream_fold_keeps_its_states_in_a_table(spark):
+    work = new_work_dir(spark, "kept-states")
+    schema = "src_partition INT, src_offset BIGINT, ts TIMESTAMP, name STRING, amount BIGINT"
+    out = {}
+    run = folding.fold_writer(f"{work}/funds", lambda rows, batch_id: out.update({batch_id: rows.collect()}), "name", ORDER,
+                              accounts.no_decision, accounts.refuse_uncovered, accounts.DECISION, ["amount"], ["src_offset"])
+    batches = [[("ana", 5), ("bo", 1)], [("ana", -7), ("ana", -4)], [("ana", -1), ("cy", -1)]]
+    for i in (0, 1, 1, 2):  # the second batch is replayed, as after a crash
+        run(spark.createDataFrame([(0, 10 * i + j, BASE, *r) for j, r in enumerate(batches[i])], schema), i)
+    assert sorted((r.src_offset, int(r.before), r.paid) for b in out.values() for r in b) == [
+        (0, 0, True), (1, 0, True), (10, 5, False), (11, 5, True), (20, 1, True), (21, 0, False)]
