@@ -29,7 +29,7 @@ def span_changes(tx: DataFrame, span_micros: int = MICROS_PER_DAY) -> DataFrame:
         F.bool_or("arrives").alias("arrives"), F.sum("amount").alias("amount"), F.sum("records").alias("records"))
 
 
-def busiest_spans(changes: DataFrame, chunk_micros: int = 60_000_000) -> DataFrame:
+def busiest_spans(changes: DataFrame, chunk_micros: int = MICROS_PER_DAY) -> DataFrame:
     """``name, peak_turnover, peak_at, peak_count``: the span of each name in which most was moved.
 
     A span ends with a transfer, at ``peak_at``, and holds all that arrive at that moment;

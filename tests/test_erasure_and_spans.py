@@ -43,3 +43,11 @@ def test_busiest_span(spark, chunk_micros):
 
 def test_no_moments_no_spans(spark):
     assert busiest_spans(span_changes(spark.createDataFrame([], "name string, ts timestamp, amount long"))).isEmpty()
+
+
+def test_few_chunks_for_customers_with_few_transfers(spark):
+    """A transfer an hour must not leave a summary row for each of them."""
+    tx = spark.sql("SELECT 'ana' AS name, timestamp_seconds(3600 * id) AS ts, id AS amount FROM range(240)")
+    changes = span_changes(tx)
+    plan = busiest_spans(changes)._jdf.queryExecution().optimizedPlan().toString()
+    assert "/ 8.64E10" in plan and busiest_spans(changes).first()["peak_turnover"] == sum(range(216, 240))
