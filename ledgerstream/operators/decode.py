@@ -110,6 +110,21 @@ def valid_transfers(log: DataFrame, keep_value: bool = False) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*cols)
 
 
+def transfer_text() -> Column:
+    """The text of a transfer in the producer's own form, from its decoded fields."""
+    number = lambda c: F.col(c).cast("string")
+    return F.concat(F.lit('{"Name":"'), "name", F.lit('","amount":'), number("amount"), F.lit(',"time":'), number("time"), F.lit("}"))
+
+
+def without_plain_text(tx: DataFrame) -> DataFrame:
+    """Transfers with ``value`` left out (NULL) where ``transfer_text`` gives exactly the same text.
+
+    Shuffles and tables then carry only the texts that say more than their fields.
+    """
+    value = F.col("value")
+    return tx.withColumn("value", F.when(~value.eqNullSafe(transfer_text()), value))
+
+
 def invalid_transfers(log: DataFrame) -> DataFrame:
     """Quarantine rows: ``src_partition, src_offset, value, reason``."""
     parsed = parse_transfers(log_position(log))

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstream.functions import floor_at_zero, iso_millis
+from ledgerstream.operators.decode import transfer_text
 
 ENRICH_COLUMNS = ["src_partition", "src_offset", "name", "amount", "time",
                   "last_count", "last_balance", "last_time"]
@@ -35,7 +36,7 @@ def inclusive_from_running(running: DataFrame) -> DataFrame:
     """State after the transfer itself, from ``with_running_balance`` rows."""
     return (running.withColumn("last_count", F.col("txn_count"))
             .withColumn("last_balance", F.col("balance"))
-            .withColumn("last_time", F.col("balance_time")))
+            .withColumn("last_time", iso_millis(F.col("last_ms"))))
 
 
 def latest_join(tx: DataFrame, balances: DataFrame) -> DataFrame:
@@ -79,10 +80,13 @@ def set_last_balance(value: Column, balance_doc: Column) -> Column:
 
 
 def enriched_records(enriched: DataFrame, *more: str) -> DataFrame:
-    """Enriched rows (with raw ``value``) as keyed JSON records, with the columns ``more`` beside."""
+    """Enriched rows as keyed JSON records, with the columns ``more`` beside.
+
+    ``value`` is the raw text, or NULL where the fields give it (``decode.without_plain_text``).
+    """
     doc = balance_json(F.col("last_count"), F.col("last_balance"), F.col("last_time"))
     return enriched.select("src_partition", "src_offset", *more, F.col("name").alias("key"),
-                           set_last_balance(F.col("value"), doc).alias("value"))
+                           set_last_balance(F.coalesce("value", transfer_text()), doc).alias("value"))
 
 
 def join_current_published(tx: DataFrame, current: DataFrame) -> DataFrame:

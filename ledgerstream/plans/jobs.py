@@ -15,7 +15,7 @@ session's checkpoint root and return what they wrote, read back.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from ledgerstream.operators import changelog as C
 from ledgerstream.operators import decode as D
 from ledgerstream.operators import enrich as E
 from ledgerstream.operators.encode import publish_records
-from ledgerstream.operators.running import CHUNK, second_chunks
+from ledgerstream.operators.running import CHUNK, DAY_MS, second_chunks
 from ledgerstream.plans import transfers as TR
 from ledgerstream.session import new_work_dir
 from ledgerstream.sources import tables
@@ -34,14 +34,16 @@ DEFAULT_LOG_PARTITIONS = 12
 
 
 def write_keyed_log(records: DataFrame, path: str, order: Sequence[str],
-                    partitions: int = DEFAULT_LOG_PARTITIONS, key: str = "key") -> None:
+                    partitions: int = DEFAULT_LOG_PARTITIONS, key: str = "key",
+                    finish: Callable[[DataFrame], DataFrame] = lambda placed: placed) -> None:
     """Write records as a keyed log: a key's records in one log partition,
-    in ``order`` (see module notes)."""
+    in ``order`` (see module notes). ``finish`` makes the final records row by row from those
+    already in place, so that long texts need not be shuffled."""
     lp = F.pmod(F.hash(F.col(key)), F.lit(partitions)).alias("log_partition")
     cols = ["log_partition", *order]
-    (records.select("*", lp)
-     .repartitionByRange(*cols)
-     .sortWithinPartitions(*cols)
+    (finish(records.select("*", lp)
+            .repartitionByRange(*cols)
+            .sortWithinPartitions(*cols))
      .write.mode("overwrite").partitionBy("log_partition").parquet(path))
 
 
@@ -76,7 +78,7 @@ def balance_job_to(log: DataFrame, changelog_path: str, quarantine_path: str,
     decode_to(log, work)
     decoded = log.sparkSession.read.parquet(work)
     run = B.with_running_balance(decoded.where("outcome = 'decoded'").drop("value", "reason", "outcome"),
-                                 TR.ARRIVAL, second_chunks("ts"))
+                                 TR.ARRIVAL, second_chunks("ts", DAY_MS))
     records = run.select("src_partition", "src_offset", "ts", F.col("name").alias("key"),
                          E.balance_json(F.col("txn_count"), F.col("balance"),
                                         F.col("balance_time")).alias("value"))
@@ -109,23 +111,25 @@ def balance_changelog_job(spark: SparkSession, data_dir: str) -> DataFrame:
         "src_partition", "src_offset", "key", "value")
 
 
-def _written_enriched(spark: SparkSession, enriched: DataFrame, job: str) -> DataFrame:
-    """Enriched transfer documents written as a keyed log, read back."""
+def _written_enriched(spark: SparkSession, tx: DataFrame, job: str,
+                      enrich: Callable[[DataFrame], DataFrame] = lambda tx: tx) -> DataFrame:
+    """Transfer documents written as a keyed log, read back; ``enrich`` adds each one's balance."""
     out = new_work_dir(spark, job)
-    write_keyed_log(E.enriched_records(enriched, "ts"), out, ["ts", "src_partition", "src_offset"])
+    write_keyed_log(tx, out, ["ts", "src_partition", "src_offset"], key="name",
+                    finish=lambda placed: E.enriched_records(enrich(placed), "ts", "log_partition"))
     return read_keyed_log(spark, out).select("src_partition", "src_offset", "key", "value")
 
 
 def enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer documents with the balance before each, written as a keyed log."""
     run = TR.running(tables.read_transfer_log(spark, data_dir), keep_value=True)
-    return _written_enriched(spark, E.prior_from_running(run), "enrich_prior_json")
+    return _written_enriched(spark, run, "enrich_prior_json", E.prior_from_running)
 
 
 def inclusive_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfer documents with the balance right after each, written as a keyed log."""
     run = TR.running(tables.read_transfer_log(spark, data_dir), keep_value=True)
-    return _written_enriched(spark, E.inclusive_from_running(run), "enrich_inclusive_json")
+    return _written_enriched(spark, run, "enrich_inclusive_json", E.inclusive_from_running)
 
 
 def latest_enrichment_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerstream.operators import decode, enrich
 from ledgerstream.plans import jobs, transfers
 from ledgerstream.session import new_work_dir
 from ledgerstream.sources import tables
@@ -66,3 +67,18 @@ def test_decoded_and_quarantined_share_out_the_log(spark, sf0001):
     jobs.decode_to(log, out)
     assert {r["outcome"]: r["count"] for r in spark.read.parquet(out).groupBy("outcome").count().collect()} == {
         "decoded": transfers.decoded(log).count(), "quarantined": transfers.D.invalid_transfers(log).count()}
+
+
+def test_only_odd_texts_are_carried(spark):
+    """Texts that the decoded fields give exactly are left out and come back as they were. All are made up."""
+    plain = ['{"Name":"Ana","amount":-5,"time":7}', '{"Name":"","amount":0,"time":0}', '{"Name":"\u00e9 x","amount":1,"time":2}']
+    odd = ['{"Name":"Ana","amount":-0,"time":7}', '{"Name":"Ana", "amount":5,"time":7}', '{"Name":"a\\"b","amount":5,"time":7}',
+           '{"Name":"Ana","amount":5,"time":7,"more":1}', '{"Name":"Ana","amount":"5","time":7}', '{"Name":null,"amount":5,"time":7}',
+           '{"time":7,"amount":5,"Name":"Ana"}', '{"Name":"Ana","amount":5,"time":7} ']
+    log = spark.sql("SELECT 0 AS partition, id AS offset, timestamp_seconds(id) AS timestamp, CAST(NULL AS STRING) AS key, "
+                    "element_at(:texts, CAST(id AS INT) + 1) AS value FROM range(:n)", {"texts": plain + odd, "n": len(plain + odd)})
+    tx = decode.without_plain_text(decode.valid_transfers(log, keep_value=True))
+    kept = {r.src_offset: (r.value, r.whole) for r in tx.withColumn("whole", F.coalesce("value", decode.transfer_text())).collect()}
+    assert [kept[i] for i in range(len(kept))] == [(None, t) for t in plain] + [(t, t) for t in odd]
+    records = enrich.enriched_records(tx.selectExpr("*", "1L AS last_count", "2L AS last_balance", "'t' AS last_time")).collect()
+    assert {r.src_offset: r.value for r in records}[0] == plain[0][:-1] + ',"lastBalance":{"count":1,"balance":2,"time":"t"}}'
