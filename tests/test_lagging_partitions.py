@@ -17,6 +17,7 @@ from ledgerstream.sources import replay
 from ledgerstream.sources.tables import LOG_SCHEMA
 from ledgerstream.streaming import asof
 from ledgerstream.streaming import jobs as S
+from ledgerstream.streaming.frontier import Arrivals
 
 BASE = dt.datetime(2026, 3, 1, 12, tzinfo=dt.timezone.utc)
 
@@ -57,6 +58,13 @@ def test_every_record_lands_once(spark):
         [(0, i) for i in range(8)] + [(1, i) for i in range(6)])
 
 
+def test_copies_are_dropped_without_sorting_the_records(spark):
+    rows = spark.createDataFrame(LAGGING[2] + LAGGING[3], LOG_SCHEMA)
+    new = Arrivals(new_work_dir(spark, "unsorted")).new_rows(rows, 0)
+    assert sorted(r["offset"] for r in new.collect()) == list(range(6))
+    assert "SortAggregate" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_arrivals_stay_few_on_an_unbroken_log(spark):
     out = new_work_dir(spark, "runs-out")
     S.start_distinct(_arriving(spark, "runs-in", [*LAGGING, LAGGING[0], [_record(1, 9, 9)]]), S.batch_folder_writer(f"{out}/rows"),
