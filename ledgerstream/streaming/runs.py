@@ -62,18 +62,21 @@ def _drain(*queries) -> None:
 
 
 def start_transfers(spark: SparkSession, work: str, fn: J.BatchWriter, name: str, keep_value: bool = False) -> StreamingQuery:
-    """Hand the valid transfers of a work folder to ``fn``, each once; invalid records go to ``quarantine``."""
+    """Hand the valid transfers of a work folder to ``fn``, each once; invalid records go to ``quarantine``.
+
+    With ``keep_value`` they have the raw texts that their fields do not give (``decode.without_plain_text``).
+    """
     quarantine = J.batch_folder_writer(f"{work}/quarantine")
 
     def run(new: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_transfers(D.log_position(new)).persist()
-        try:
-            quarantine(J.quarantine_rows(parsed), batch_id)
-            fn(J.valid_rows(parsed, keep_value), batch_id)
-        finally:
-            parsed.unpersist()
-
-    return J.start_distinct(log_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/{name}")
+        parsed = D.log_position(new)
+        quarantine(J.quarantine_rows(parsed), batch_id)
+        fn(J.valid_rows(parsed, keep_value), batch_id)
+
+    parsed = D.parse_transfers(log_stream(spark, work).drop("key"))
+    texts = D.without_plain_text(parsed) if keep_value else parsed.withColumn(
+        "value", F.when(F.col("reason").isNotNull(), F.col("value")))
+    return J.start_distinct(texts, run, f"{work}/arrivals", f"{work}/checkpoints/{name}")
 
 
 def start_balance_job(spark: SparkSession, work: str, output: Callable[[DataFrame], DataFrame],

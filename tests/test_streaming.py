@@ -6,6 +6,8 @@ state has to carry across batches for the results to agree.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,3 +67,27 @@ def test_a_long_log_takes_few_micro_batches_in_order(spark, tmp_path):
     assert [sorted(batch) for batch in seen] == [list(range(min(b), max(b) + 1)) for b in seen]
     assert sorted(o for batch in seen for o in batch) == list(range(2000))
     assert all(max(a) < min(b) for a, b in zip(seen, seen[1:]))
+
+
+@pytest.mark.parametrize("keep_value", [False, True])
+def test_streams_keep_only_texts_that_are_needed(spark, tmp_path, monkeypatch, keep_value):
+    """The records are made up; the last one is broken on purpose."""
+    texts = ['{"Name":"Ana","amount":-5,"time":7}', '{"Name":"Ana","amount":5,"time":8,"more":1}', '{"Name":']
+    log = spark.createDataFrame([(0, i, dt.datetime(2026, 3, 1), None, t) for i, t in enumerate(texts)] * 2, tables.LOG_SCHEMA)
+    log.write.parquet(tables.table_path(str(tmp_path), tables.TRANSFER_LOG))
+    work = runs.stage(spark, str(tmp_path), tables.TRANSFER_LOG, "texts")
+    held, rows = [], []
+    quarantine_rows = jobs.quarantine_rows
+    monkeypatch.setattr(jobs, "quarantine_rows", lambda new: held.extend(new.collect()) or quarantine_rows(new))
+    runs.start_transfers(spark, work, lambda new, batch_id: rows.extend(new.collect()), "texts", keep_value).awaitTermination()
+    assert {r["src_offset"]: r["value"] for r in held} == {0: None, 1: texts[1] if keep_value else None, 2: texts[2]}
+    assert sorted((r["src_offset"], r["name"], r["amount"], r["time"]) for r in rows) == [(0, "Ana", -5, 7), (1, "Ana", 5, 8)]
+    assert [r["value"] for r in spark.read.parquet(f"{work}/quarantine").collect()] == [texts[2]]
+
+
+def test_rekeyed_texts_stay_as_written(spark, tmp_path):
+    """The records are made up; the last one is broken on purpose."""
+    texts = ['{"Name":"Ana","amount":-5,"time":7}', '{"Name":"Ana", "amount":5}', '{"Name":null,"amount":1,"time":2}', None, '{"Name":']
+    log = spark.createDataFrame([(0, i, dt.datetime(2026, 3, 1), None, t) for i, t in enumerate(texts)], tables.LOG_SCHEMA)
+    log.write.parquet(tables.table_path(str(tmp_path), tables.TRANSFER_LOG))
+    assert {r["src_offset"]: r["value"] for r in runs.stream_rekey(spark, str(tmp_path)).collect()} == dict(enumerate(texts[:3]))
