@@ -210,15 +210,13 @@ def stream_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     keyed, quarantine = (J.batch_folder_writer(f"{work}/{name}") for name in ("keyed", "quarantine"))
 
     def run(new: DataFrame, batch_id: int) -> None:
-        parsed = D.parse_transfers(D.log_position(new)).persist()
-        try:
-            keyed(parsed.where("keyable").select(
-                "src_partition", "src_offset", "ts", F.col("name").alias("key"), "value"), batch_id)
-            quarantine(parsed.where("not keyable").select("src_partition", "src_offset", "value", "reason"), batch_id)
-        finally:
-            parsed.unpersist()
-
-    _drain(J.start_distinct(log_stream(spark, work), run, f"{work}/arrivals", f"{work}/checkpoints/keyed"))
+        parsed = D.log_position(new)
+        text = F.coalesce("value", D.transfer_text()).alias("value")
+        keyed(parsed.where("keyable").select("src_partition", "src_offset", "ts", F.col("name").alias("key"), text), batch_id)
+        quarantine(parsed.where("not keyable").select("src_partition", "src_offset", "value", "reason"), batch_id)
+
+    records = D.without_plain_text(D.parse_transfers(log_stream(spark, work).drop("key")))
+    _drain(J.start_distinct(records, run, f"{work}/arrivals", f"{work}/checkpoints/keyed"))
     return spark.read.parquet(f"{work}/keyed").drop("batch_id")
 
 
