@@ -4,7 +4,7 @@ Every writer replaces its output folder as a whole (``mode("overwrite")``),
 so a retried write leaves each record exactly once. Keyed logs use a
 message-log layout: ``log_partition = pmod(hash(key), partitions)``, one
 folder per log partition, and within a folder the files in name order hold
-the records in arrival order. The records are range-partitioned on
+the records in arrival order, packed with zstd since their texts repeat much. The records are range-partitioned on
 ``(log_partition, arrival order)`` before writing, so a hot key's log
 partition is written by several tasks rather than one.
 
@@ -44,7 +44,7 @@ def write_keyed_log(records: DataFrame, path: str, order: Sequence[str],
     (finish(records.select("*", lp)
             .repartitionByRange(*cols)
             .sortWithinPartitions(*cols))
-     .write.mode("overwrite").partitionBy("log_partition").parquet(path))
+     .write.mode("overwrite").option("compression", "zstd").partitionBy("log_partition").parquet(path))
 
 
 def read_keyed_log(spark: SparkSession, path: str) -> DataFrame:

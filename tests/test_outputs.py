@@ -82,3 +82,10 @@ def test_only_odd_texts_are_carried(spark):
     assert [kept[i] for i in range(len(kept))] == [(None, t) for t in plain] + [(t, t) for t in odd]
     records = enrich.enriched_records(tx.selectExpr("*", "1L AS last_count", "2L AS last_balance", "'t' AS last_time")).collect()
     assert {r.src_offset: r.value for r in records}[0] == plain[0][:-1] + ',"lastBalance":{"count":1,"balance":2,"time":"t"}}'
+
+
+def test_logs_and_decoded_tables_are_packed(spark, tmp_path):
+    rows = spark.range(10).selectExpr("string(id % 2) AS key", "id AS at", "string(id) AS value")
+    jobs.write_keyed_log(rows, str(tmp_path / "log"), ["at"])
+    files = [*(tmp_path / "log").rglob("*.parquet"), *transfers.materialized(rows, "packed").inputFiles()]
+    assert files and all(str(f).endswith(".zstd.parquet") for f in files)
