@@ -127,3 +127,19 @@ def test_chain_on_own_source_sinks_key_and_joiner(spark):
     assert [(r["src_offset"], json.loads(r["value"].split("} ")[1])["balance"]) for r in rows("enriched")] == [
         (2, 1), (3, 2), (4, 4)]
     assert [r["src_offset"] for r in spark.read.parquet(f"{work}/my-quarantine").collect()] == [9]
+
+
+def test_keying_remembers_each_record_for_one_output_only(spark):
+    """Records landed twice; one has no name. The quarantine's state does not grow with the whole log."""
+    work = new_work_dir(spark, "keying")
+    texts = ['{"Name":"ana","amount":1,"time":2}', '{"Name":"bo", "amount":3}', '{"Name":"ana","amount":-4,"time":5,"more":6}', "{}"]
+    log = [(0, i, BASE, None, text) for i, text in enumerate(texts)] * 2
+    replay.write_log_folder(spark, spark.createDataFrame(log, tables.LOG_SCHEMA), f"{work}/in", 3)
+    queries = chain.start_keying(replay.read_log_stream(spark, f"{work}/in"),
+                                 lambda rows, name: J.start_files(rows, f"{work}/{name}", f"{work}/checkpoints/{name}"))
+    for query in queries:
+        query.awaitTermination()
+    assert [q.lastProgress["stateOperators"][0]["numRowsTotal"] for q in queries] == [3, 1]
+    keyed = spark.read.parquet(f"{work}/keyed").orderBy("src_offset").collect()
+    assert [(r["key"], r["value"]) for r in keyed] == list(zip(["ana", "bo", "ana"], texts))
+    assert [r["value"] for r in spark.read.parquet(f"{work}/quarantine").collect()] == ["{}"]
